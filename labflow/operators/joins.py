@@ -1,0 +1,39 @@
+"""Join helpers.
+
+Only tables with a checked row count are broadcast; anything larger falls
+back to a shuffle join, which adaptive execution can still convert or split
+at run time.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count broadcast to every task. Catalogues have tens of rows; the
+# bound keeps a catalogue that unexpectedly grew from being shipped whole.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The count is an extra small job over the table; callers use this for
+    catalogues, whose size is fixed, and never for tables that grow.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def exists_in(df: DataFrame, parent: DataFrame, column: str, parent_column: str | None = None) -> DataFrame:
+    """Rows of ``df`` whose ``column`` has a row in ``parent``."""
+    parent_column = parent_column or column
+    keys = parent.select(F.col(parent_column).alias(column))
+    return df.join(keys, column, "left_semi")
+
+
+def missing_in(df: DataFrame, parent: DataFrame, column: str, parent_column: str | None = None) -> DataFrame:
+    """Rows of ``df`` whose non-null ``column`` has no row in ``parent``."""
+    parent_column = parent_column or column
+    keys = parent.select(F.col(parent_column).alias(column))
+    return df.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
