@@ -58,7 +58,7 @@ def _checked_date(year: Column, month: Column, day: Column) -> Column:
     text = F.concat_ws(
         "-", F.lpad(year, 4, "0"), F.lpad(month, 2, "0"), F.lpad(day, 2, "0")
     )
-    return F.try_to_date(text, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(text, "yyyy-MM-dd")
 
 
 def date_readings(text: Column | str) -> Column:
