@@ -2,23 +2,26 @@
 
 Parquet tables have no identity columns, ``monotonically_increasing_id``
 depends on the partitioning and a global ``row_number`` runs in one task.
-Instead the rows are range-partitioned on their (unique) order key, each
-partition is sorted, every row learns its position inside its partition,
-and the positions are shifted by the running total of the sizes of the
-partitions before it. Only one row per partition (its size) is combined
+Instead rows are cut into buckets by an order-preserving function of their
+(unique) order key: the bucket bounds are approximate quantiles of the
+leading key column, computed once and used as literals, so every use of
+the buckets agrees. Each bucket is numbered with ``row_number`` on its own,
+and the numbers are shifted by the running total of the sizes of the
+buckets before it. Only one row per bucket (its size) is combined
 centrally, so the work stays parallel and the ids do not depend on how the
-input was split.
+input was split or ordered.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-_INDEX_BITS = 33
+# Relative rank error of the bucket bounds; it only affects bucket sizes.
+_QUANTILE_ERROR = 0.001
 
 
 def max_key(df: DataFrame, key: str) -> int:
@@ -27,39 +30,63 @@ def max_key(df: DataFrame, key: str) -> int:
     return int(value) if value is not None else 0
 
 
-def assign_keys_above(
+def _bucket(lead: Column, bounds: list[float]) -> Column:
+    if not bounds:
+        return F.lit(0)
+    arr = F.array(*[F.lit(float(b)) for b in bounds])
+    return F.size(F.filter(arr, lambda b: b < lead.cast("double")))
+
+
+def running_totals(
     df: DataFrame,
     order: str | Sequence[str],
-    key_name: str,
-    offset: int = 0,
-    num_partitions: int | None = None,
+    weights: dict[str, Column],
+    num_buckets: int | None = None,
 ) -> DataFrame:
-    """``df`` with ``key_name`` = ``offset`` + rank of the row by ``order`` (from 1).
+    """``df`` with, for each ``name: weight``, the sum of ``weight`` over all rows before it.
 
-    ``order`` must be unique over ``df``. The result is the same however the
-    input is partitioned or ordered.
+    Rows are ordered by ``order``, which must be unique over ``df`` and
+    whose first column must be numeric. The sums are exclusive (0 for the
+    first row) and do not depend on how the input is partitioned.
     """
     cols = [order] if isinstance(order, str) else list(order)
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-    pid = F.spark_partition_id()
-    placed = ranged.withColumn("_pid", pid).withColumn(
-        "_idx", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), _INDEX_BITS)
+    n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    probs = [i / n for i in range(1, n)]
+    bounds = sorted({b for b in df.approxQuantile(cols[0], probs, _QUANTILE_ERROR) if b is not None})
+    bucketed = df.select("*", *[w.cast("long").alias(f"_w_{k}") for k, w in weights.items()]).withColumn(
+        "_bucket", _bucket(F.col(cols[0]), bounds)
+    )
+    before_in_bucket = Window.partitionBy("_bucket").orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = bucketed.select(
+        "*", *[F.coalesce(F.sum(f"_w_{k}").over(before_in_bucket), F.lit(0)).alias(f"_in_{k}") for k in weights]
     )
-    sizes = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: a bounded table, so a global running sum is cheap.
+    sizes = bucketed.groupBy("_bucket").agg(*[F.sum(f"_w_{k}").alias(f"_n_{k}") for k in weights])
+    # One row per bucket: a bounded table, so a global running sum is cheap.
+    earlier_buckets = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(
-        "_pid",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_start"),
+        "_bucket", *[F.coalesce(F.sum(f"_n_{k}").over(earlier_buckets), F.lit(0)).alias(f"_start_{k}") for k in weights]
     )
-    keyed = placed.join(F.broadcast(starts), "_pid")
-    return keyed.withColumn(
-        key_name, (F.lit(offset) + F.col("_start") + F.col("_idx") + F.lit(1)).cast("long")
-    ).drop("_pid", "_idx", "_start")
+    keyed = ranked.join(F.broadcast(starts), "_bucket")
+    out = keyed.select("*", *[(F.col(f"_start_{k}") + F.col(f"_in_{k}")).cast("long").alias(k) for k in weights])
+    helpers = ["_bucket"] + [f"_{p}_{k}" for k in weights for p in ("w", "in", "start")]
+    return out.drop(*helpers)
+
+
+def assign_keys_above(
+    df: DataFrame,
+    order: str | Sequence[str],
+    key_name: str,
+    offset: int = 0,
+    num_buckets: int | None = None,
+) -> DataFrame:
+    """``df`` with ``key_name`` = ``offset`` + rank of the row by ``order`` (from 1).
+
+    ``order`` must be unique over ``df`` and its first column numeric. The
+    result is the same however the input is partitioned or ordered.
+    """
+    totals = running_totals(df, order, {key_name: F.lit(1)}, num_buckets)
+    return totals.withColumn(key_name, (F.col(key_name) + F.lit(offset + 1)).cast("long"))
 
 
 def assign_keys(
