@@ -83,7 +83,7 @@ def test_full_name_keeps_text_and_nulls(spark):
 
 
 def test_normalized_text_merges_case_blanks_and_accents(spark):
-    decomposed = "Análisis General"
+    decomposed = unicodedata.normalize("NFD", "Análisis General")
     df = spark.createDataFrame(
         [("Análisis General",), (" ANALISIS   general ",), (decomposed,), ("Analisys General",), (None,)], "t string"
     )
