@@ -132,3 +132,30 @@ def test_corrections_stream_equals_batch(spark, scratch):
         spark_rows(writer.current_results(spark)),
         spark_rows(corrections.current_results(t.resultado, t.cambio_resultado)),
     )
+
+
+def test_fact_refresh_rewrites_only_touched_years(spark, scratch):
+    from labflow.operators import marts
+    from labflow.plans import nightly
+
+    t = LabTables(spark, sf_dir("sf0.001"))
+    # Only corrections that keep a result within 2025 studies.
+    in_2025 = t.estudio.where(F.year("fecha_estudio") == 2025).select("id_estudio")
+    stored_2025 = t.resultado.join(in_2025, "id_estudio", "left_semi").select("id_resultado")
+    changes = t.cambio_resultado.join(in_2025, "id_estudio", "left_semi").join(stored_2025, "id_resultado", "left_semi")
+    facts_path = os.path.join(scratch, "hechos")
+    nightly.write_facts(marts.result_facts(t.resultado, t.estudio), facts_path)
+    before = {
+        os.path.basename(p): os.listdir(p) for p in glob.glob(os.path.join(facts_path, "anio_estudio=*"))
+    }
+    years = {r[0] for r in nightly.refresh_facts(spark, facts_path, t.resultado, changes, t.estudio).collect()}
+    assert years == {2025}
+    after = {os.path.basename(p): os.listdir(p) for p in glob.glob(os.path.join(facts_path, "anio_estudio=*"))}
+    untouched = {k for k in before if k.split("=")[1] not in {str(y) for y in years} | {"__HIVE_DEFAULT_PARTITION__"}}
+    assert untouched and all(before[k] == after[k] for k in untouched)
+    refreshed = spark_rows(spark.read.parquet(facts_path).drop("anio_estudio"))
+    expected = spark_rows(marts.result_facts(corrections.current_results(t.resultado, changes), t.estudio))
+    assert_same_rows(refreshed, expected)
+    # A rerun with the same corrections changes nothing.
+    nightly.refresh_facts(spark, facts_path, t.resultado, changes, t.estudio)
+    assert_same_rows(spark_rows(spark.read.parquet(facts_path).drop("anio_estudio")), expected)
