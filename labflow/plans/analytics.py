@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from labflow.operators import analytics as ops
-from labflow.operators import graph, quality, statistics
+from labflow.operators import graph, models, quality, statistics
 from labflow.plans.sql_text import DEFAULT_LINKS, RESULTS_WITH_STATUS, age_sql
 from labflow.sources.tables import LabTables
 
@@ -350,3 +350,18 @@ FROM {_SEQ}
 GROUP BY 1, 2
 HAVING COUNT(*) >= 3 AND MIN(fecha_estudio) < MAX(fecha_estudio)
 """
+
+
+def patient_profile_clusters(spark: SparkSession, path: str) -> DataFrame:
+    t = LabTables(spark, path)
+    return models.patient_profile_clusters(t.resultado, t.estudio)
+
+
+def predict_out_of_range(spark: SparkSession, path: str) -> DataFrame:
+    t = LabTables(spark, path)
+    return models.predict_out_of_range(t.resultado, t.estudio, t.paciente, AS_OF)
+
+
+def recommendation_ranking(spark: SparkSession, path: str) -> DataFrame:
+    t = LabTables(spark, path)
+    return models.recommendation_ranking(t.resultado, t.recomendacion, t.paciente)
