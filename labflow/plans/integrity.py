@@ -92,6 +92,13 @@ CHECK_LENGTHS_SQL = _lengths_sql()
 CHECK_PRIMARY_KEY_SQL = _primary_key_sql()
 CHECK_FOREIGN_KEYS_SQL = _foreign_keys_sql()
 
+INTEGRITY_VIOLATIONS_SQL = f"""
+{CHECK_NOT_NULL_SQL}
+UNION ALL {CHECK_LENGTHS_SQL}
+UNION ALL SELECT table_name, rule, column_name, row_key FROM ({CHECK_PRIMARY_KEY_SQL})
+UNION ALL {CHECK_FOREIGN_KEYS_SQL}
+"""
+
 INTEGRITY_REPORT_SQL = f"""
 SELECT table_name, rule, column_name,
        COUNT(DISTINCT row_key) + MAX(CASE WHEN row_key IS NULL THEN 1 ELSE 0 END) AS violaciones

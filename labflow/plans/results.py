@@ -79,6 +79,19 @@ WHERE r.valor_resultado IS NOT NULL AND NOT isnan(r.valor_resultado)
   AND r.id_biomarcador IN (SELECT id_biomarcador FROM biomarcador)
 """
 
+REJECTED_RESULTS_SQL = """
+SELECT r.*,
+       CASE WHEN r.valor_resultado IS NULL OR isnan(r.valor_resultado) THEN 'null_value'
+            WHEN r.id_paciente NOT IN (SELECT id_paciente FROM paciente) THEN 'unknown_patient'
+            WHEN r.id_estudio NOT IN (SELECT id_estudio FROM estudio) THEN 'unknown_study'
+            ELSE 'unknown_biomarker' END AS motivo
+FROM (SELECT DISTINCT * FROM resultado) r
+WHERE r.valor_resultado IS NULL OR isnan(r.valor_resultado)
+   OR r.id_paciente NOT IN (SELECT id_paciente FROM paciente)
+   OR r.id_estudio NOT IN (SELECT id_estudio FROM estudio)
+   OR r.id_biomarcador NOT IN (SELECT id_biomarcador FROM biomarcador)
+"""
+
 DERIVE_CONDITIONS_SQL = DEFAULT_LINKS
 
 STATUS_BY_ID_SQL = f"""
