@@ -20,9 +20,9 @@ from labflow.functions.dates import age_years
 from labflow.functions.status import HIGH, LOW, MISSING, is_out_of_range, result_status
 from labflow.functions.text import normalize_sex, normalized_text
 from labflow.operators.joins import broadcast_if_small
-from labflow.operators.results import RESULT_COLUMNS, distinct_results
+from labflow.operators.results import RESULT_COLUMNS, distinct_results, join_studies
 from labflow.operators.sequences import id_block, sequence_steps
-from labflow.operators.views import DIMENSION_BROADCAST_ROWS
+from labflow.operators.views import dimension_broadcast_rows
 
 
 def classified_results(results: DataFrame) -> DataFrame:
@@ -33,9 +33,8 @@ def classified_results(results: DataFrame) -> DataFrame:
 def dated_results(results: DataFrame, studies: DataFrame) -> DataFrame:
     """Distinct results with status whose study exists and has a date, with ``fecha_estudio``."""
     s = studies.select("id_estudio", "fecha_estudio").where(F.col("fecha_estudio").isNotNull())
-    return classified_results(results).join(
-        broadcast_if_small(s, DIMENSION_BROADCAST_ROWS), "id_estudio"
-    )
+    joined = join_studies(results.select(*RESULT_COLUMNS), s, dimension_broadcast_rows())
+    return joined.withColumn("estado", result_status())
 
 
 def _count_if(cond) -> F.Column:
@@ -222,7 +221,7 @@ def time_between_studies(results: DataFrame, studies: DataFrame) -> DataFrame:
     s = studies.select("id_estudio", "fecha_estudio").where(F.col("fecha_estudio").isNotNull())
     dates = (
         results.select("id_paciente", "id_estudio")
-        .join(broadcast_if_small(s, DIMENSION_BROADCAST_ROWS), "id_estudio")
+        .join(broadcast_if_small(s, dimension_broadcast_rows()), "id_estudio")
         .select("id_paciente", "fecha_estudio")
         .distinct()
     )

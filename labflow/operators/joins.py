@@ -15,14 +15,18 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
+    """``(df marked for broadcast, True)`` when it has at most ``max_rows`` rows, else ``(df, False)``.
 
-    The count is an extra small job over the table; callers use this for
-    catalogues, whose size is fixed, and never for tables that grow.
+    The count reads at most ``max_rows + 1`` rows of the table's key columns.
     """
     n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return (F.broadcast(df), True) if n <= max_rows else (df, False)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows."""
+    return checked_broadcast(df, max_rows)[0]
 
 
 def exists_in(df: DataFrame, parent: DataFrame, column: str, parent_column: str | None = None) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from labflow.functions.status import default_condition, result_status
 from labflow.operators.joins import broadcast_if_small
 from labflow.operators.keys import assign_keys_above
-from labflow.operators.results import RESULT_COLUMNS, distinct_results
-from labflow.operators.views import DIMENSION_BROADCAST_ROWS
+from labflow.operators.results import RESULT_COLUMNS, join_studies
+from labflow.operators.views import dimension_broadcast_rows
 
 FACT_COLUMNS = [
     "id_hecho",
@@ -30,10 +30,9 @@ def result_facts(results: DataFrame, studies: DataFrame) -> DataFrame:
     Distances are single-precision differences, null when the bound or the
     value is null; NaN propagates. ``id_hecho`` is the result id.
     """
-    r = distinct_results(results.select(*RESULT_COLUMNS))
-    s = broadcast_if_small(studies.select("id_estudio", "fecha_estudio"), DIMENSION_BROADCAST_ROWS)
+    s = studies.select("id_estudio", "fecha_estudio")
     v = F.col("valor_resultado").cast("float")
-    return r.join(s, "id_estudio").select(
+    return join_studies(results.select(*RESULT_COLUMNS), s, dimension_broadcast_rows()).select(
         F.col("id_resultado").alias("id_hecho"),
         "id_paciente",
         "id_estudio",

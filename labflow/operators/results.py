@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labflow.functions.status import MISSING, OUT_OF_RANGE, result_status
+from labflow.operators.joins import checked_broadcast
 from labflow.schemas import TABLES
 from labflow.sources.tables import conform_columns
 
@@ -25,6 +26,22 @@ def distinct_results(results: DataFrame) -> DataFrame:
     return results.dropDuplicates(["id_resultado"])
 
 
+def join_studies(results: DataFrame, studies: DataFrame, max_broadcast_rows: int) -> DataFrame:
+    """Distinct results joined to ``studies`` on ``id_estudio``.
+
+    A small study table is broadcast and the results are de-duplicated on
+    their id. A large one is joined by shuffle; since copies of a result
+    share their study id, the results are then shuffled once on
+    ``id_estudio`` and de-duplicated inside that partitioning, so one
+    exchange serves both the de-duplication and the join.
+    """
+    s, small = checked_broadcast(studies, max_broadcast_rows)
+    if small:
+        return distinct_results(results).join(s, "id_estudio")
+    local = results.repartition("id_estudio").dropDuplicates(["id_estudio", "id_resultado"])
+    return local.join(s, "id_estudio")
+
+
 def with_status(results: DataFrame, name: str = "estado") -> DataFrame:
     return results.withColumn(name, result_status())
 
@@ -44,10 +61,8 @@ def filter_status(results: DataFrame, statuses: Iterable[str] = OUT_OF_RANGE) ->
     then carries only the selected rows.
     """
     statuses = list(statuses)
-    selected = results.select(*RESULT_COLUMNS, result_status().alias("estado")).where(
-        F.col("estado").isin(*statuses)
-    )
-    return distinct_results(selected)
+    selected = results.select(*RESULT_COLUMNS).where(result_status().isin(*statuses))
+    return distinct_results(selected).withColumn("estado", result_status())
 
 
 def status_by_id(ids: DataFrame, results: DataFrame) -> DataFrame:

@@ -117,3 +117,24 @@ def test_assign_keys(spark):
     path = sf_dir("sf0.001")
     actual = spark_rows(registration.assign_keys_to_requests(spark, path))
     assert_same_rows(actual, duckdb_rows(path, registration.ASSIGN_KEYS_SQL))
+
+
+# Reports whose joins to patients and studies change strategy with table size.
+SHUFFLE_CASES = [
+    (views, "patient_history"),
+    (views, "out_of_range"),
+    (views, "biomarker_conditions"),
+    (marts, "result_facts"),
+    (analytics, "latest_result_per_biomarker"),
+    (analytics, "result_deltas"),
+    (analytics, "time_between_studies"),
+]
+
+
+@pytest.mark.parametrize("module,name", SHUFFLE_CASES, ids=[n for _, n in SHUFFLE_CASES])
+def test_large_dimension_joins(spark, monkeypatch, module, name):
+    """With patients and studies too large to broadcast, the shuffle joins give the same rows."""
+    from labflow.operators import views as view_ops
+
+    monkeypatch.setattr(view_ops, "DIMENSION_BROADCAST_ROWS", 0)
+    _check(spark, module, name, "sf0.001")
