@@ -64,7 +64,7 @@ def append_absent_patients(existing: DataFrame, candidates: DataFrame) -> DataFr
 
 _BOM = "chr(65279)"
 
-_CLASSIFIED_SQL = f"""
+CLASSIFIED_LINES_SQL = f"""
 WITH l AS (
   SELECT nombre_archivo, nro_linea, linea,
          regexp_replace(regexp_replace(linea, '^' || {_BOM}, ''), '\\r$', '') AS c,
@@ -126,20 +126,20 @@ def _nz(i: int) -> str:
     return f"NULLIF(fs[{i}], '')"
 
 
-CSV_INGEST_PATIENTS_SQL = f"""{_CLASSIFIED_SQL}
+CSV_INGEST_PATIENTS_SQL = f"""{CLASSIFIED_LINES_SQL}
 SELECT nombre_archivo, nro_linea, CAST(trim(fs[1]) AS BIGINT) AS id_paciente,
        {_nz(2)} AS nombre, {_nz(3)} AS apellido, fecha AS fecha_nacimiento, ambigua AS fecha_ambigua,
        {_nz(5)} AS sexo
 FROM (SELECT *, {_date_sql(_nz(4))} FROM m WHERE layout = 'paciente' AND motivo IS NULL)
 """
 
-CSV_INGEST_STUDIES_SQL = f"""{_CLASSIFIED_SQL}
+CSV_INGEST_STUDIES_SQL = f"""{CLASSIFIED_LINES_SQL}
 SELECT nombre_archivo, nro_linea, CAST(trim(fs[1]) AS BIGINT) AS id_estudio,
        {_nz(2)} AS tipo_estudio, fecha AS fecha_estudio, ambigua AS fecha_ambigua
 FROM (SELECT *, {_date_sql(_nz(3))} FROM m WHERE layout = 'estudio' AND motivo IS NULL)
 """
 
-CSV_INGEST_RESULTS_SQL = f"""{_CLASSIFIED_SQL}
+CSV_INGEST_RESULTS_SQL = f"""{CLASSIFIED_LINES_SQL}
 SELECT nombre_archivo, nro_linea,
        CAST(trim(fs[1]) AS BIGINT) AS id_resultado, CAST(trim(fs[2]) AS BIGINT) AS id_paciente,
        CAST(trim(fs[3]) AS BIGINT) AS id_estudio, CAST(trim(fs[4]) AS BIGINT) AS id_biomarcador,
@@ -148,18 +148,18 @@ SELECT nombre_archivo, nro_linea,
 FROM m WHERE layout = 'resultado' AND motivo IS NULL
 """
 
-CSV_INGEST_RECOMMENDATIONS_SQL = f"""{_CLASSIFIED_SQL}
+CSV_INGEST_RECOMMENDATIONS_SQL = f"""{CLASSIFIED_LINES_SQL}
 SELECT nombre_archivo, nro_linea, CAST(trim(fs[1]) AS BIGINT) AS id_recomendacion,
        CAST(trim(fs[2]) AS BIGINT) AS id_condicion, {_nz(3)} AS producto_recomendado,
        {_nz(4)} AS descripcion_recomendacion
 FROM m WHERE layout = 'recomendacion' AND motivo IS NULL
 """
 
-CSV_QUARANTINE_SQL = f"""{_CLASSIFIED_SQL}
+CSV_QUARANTINE_SQL = f"""{CLASSIFIED_LINES_SQL}
 SELECT nombre_archivo, nro_linea, linea, motivo FROM m WHERE motivo IS NOT NULL
 """
 
-PARSE_MIXED_DATES_SQL = f"""{_CLASSIFIED_SQL}
+PARSE_MIXED_DATES_SQL = f"""{CLASSIFIED_LINES_SQL}
 SELECT nombre_archivo, nro_linea, texto, fecha, forma, ambigua FROM (
   SELECT nombre_archivo, nro_linea, {_nz(4)} AS texto, {_date_sql(_nz(4))}
   FROM m WHERE layout = 'paciente' AND motivo IS NULL
@@ -169,7 +169,7 @@ SELECT nombre_archivo, nro_linea, texto, fecha, forma, ambigua FROM (
 )
 """
 
-INSERT_IF_ABSENT_SQL = f"""{_CLASSIFIED_SQL}
+INSERT_IF_ABSENT_SQL = f"""{CLASSIFIED_LINES_SQL}
 , cand AS (
   SELECT nombre_archivo, nro_linea, CAST(trim(fs[1]) AS BIGINT) AS id_paciente,
          {_nz(2)} AS nombre, {_nz(3)} AS apellido, fecha AS fecha_nacimiento, {_nz(5)} AS sexo

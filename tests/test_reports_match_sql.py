@@ -6,7 +6,7 @@ import pytest
 
 from conftest import sf_dir
 from frames import assert_same_rows, duckdb_rows, spark_rows
-from labflow.plans import analytics, corrections, ingest, integrity, marts, registration, results, streams, views
+from labflow.plans import analytics, corrections, ingest, integrity, marts, primitives, registration, results, streams, views
 
 CASES = [
     (views, "patient_history"),
@@ -15,7 +15,13 @@ CASES = [
     (views, "out_of_range"),
     (views, "patient_summary"),
     (views, "biomarker_conditions"),
+    (primitives, "project_alias"),
+    (primitives, "join_inner"),
+    (primitives, "join_left_bridge"),
+    (primitives, "group_count_distinct"),
+    (primitives, "csv_ingest"),
     (results, "table_scan"),
+    (results, "rejected_results"),
     (results, "result_status"),
     (results, "conform_results"),
     (results, "derive_conditions"),
@@ -28,6 +34,7 @@ CASES = [
     (integrity, "check_primary_key"),
     (integrity, "check_foreign_keys"),
     (integrity, "integrity_report"),
+    (integrity, "integrity_violations"),
     (ingest, "csv_ingest_patients"),
     (ingest, "csv_ingest_studies"),
     (ingest, "csv_ingest_results"),
