@@ -97,20 +97,24 @@ def test_new_results_stream_survives_a_restart(spark, scratch):
     source, out, ckpt = os.path.join(scratch, "in"), os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     writer = stream_res.NewResultsWriter(out)
     _release(files[:2], source)
-    run_to_end(start(table_stream(spark, source, "resultado", single_file=False, max_files_per_trigger=1), writer, ckpt))
+    def arriving():
+        return stream_res.first_deliveries(
+            table_stream(spark, source, "resultado", single_file=False, max_files_per_trigger=1)
+        )
+
+    run_to_end(start(arriving(), writer, ckpt))
     _release(files[2:], source)
-    run_to_end(start(table_stream(spark, source, "resultado", single_file=False, max_files_per_trigger=1), writer, ckpt))
+    run_to_end(start(arriving(), writer, ckpt))
     got = sorted(tuple(r) for r in writer.links(spark).collect())
     assert got == sorted(tuple(r) for r in derive_conditions(results).collect())
     assert len(got) == len(set(got))
 
 
 def test_replayed_batch_adds_nothing(spark, scratch):
-    results = LabTables(spark, sf_dir("sf0.001")).resultado
+    results = LabTables(spark, sf_dir("sf0.001")).resultado.dropDuplicates(["id_resultado"])
     writer = stream_res.NewResultsWriter(os.path.join(scratch, "out"))
     writer(results, 0)
     writer(results, 0)
-    writer(results, 1)
     got = [tuple(r) for r in writer.links(spark).collect()]
     assert sorted(got) == sorted(tuple(r) for r in derive_conditions(results).collect())
 
