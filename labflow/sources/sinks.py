@@ -18,11 +18,21 @@ BATCH_COLUMN = "lote"
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` (or, with ``partition_by``, only the partitions ``df`` has)."""
-    w = df.write.mode("overwrite")
+    """Write a new table at ``path``, or, with ``partition_by``, replace only the partitions ``df`` has.
+
+    Without partitions an existing table is an error rather than replaced, so
+    a job never deletes data it did not write; with partitions, only the
+    partitions present in ``df`` are rewritten and the others stay as they are.
+    """
     if partition_by:
-        w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    w.parquet(path)
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_by)
+            .parquet(path)
+        )
+    else:
+        df.write.mode("errorifexists").parquet(path)
 
 
 def append_table(df: DataFrame, path: str) -> None:

@@ -76,6 +76,7 @@ def test_parse_mixed_date(spark, text, fecha, forma, ambigua):
 
 
 def test_full_name_keeps_text_and_nulls(spark):
+    # Names made up for the test.
     df = spark.createDataFrame(
         [(" Ana", "Gomez "), ("", "Perez"), (None, "Lopez"), ("Luis", None)], "nombre string, apellido string"
     )
@@ -102,6 +103,7 @@ def _lines(spark, name, texts):
 
 
 def test_result_csv_lines(spark):
+    # Lines of a made-up result upload, with the faults real uploads show.
     texts = [
         "\ufeffResultado,,,,,,\r",  # a byte-order mark opens the file
         "id_resultado,id_paciente,id_estudio,id_biomarcador,valor_resultado,rango_min,rango_max\r",
@@ -119,6 +121,7 @@ def test_result_csv_lines(spark):
 
 
 def test_patient_csv_lines(spark):
+    # Lines of a made-up patient upload.
     texts = [
         "id_paciente,nombre,apellido,fecha_nacimiento,sexo",
         "1,Ana,Gomez,3/4/1990,F ",
