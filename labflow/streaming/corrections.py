@@ -39,12 +39,14 @@ def _bucket() -> F.Column:
     return F.pmod(F.xxhash64("id_resultado"), F.lit(LATEST_BUCKETS)).cast("int")
 
 
-def _new_changes(batch: DataFrame, log_path: str, batch_id: int) -> DataFrame:
-    """Corrections of ``batch`` not logged by an earlier batch, one per seq."""
-    spark = batch.sparkSession
-    rows = conform_columns(batch, TABLES["cambio_resultado"]).dropDuplicates(["seq"])
-    logged = read_batches(spark, log_path, CHANGES_SCHEMA, before=batch_id).select("seq")
-    return rows.join(logged, "seq", "left_anti")
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Arriving corrections, each ``seq`` passed on once however often it is redelivered.
+
+    The sequence numbers seen so far live in the streaming state store, so a
+    micro-batch looks up only its own; no watermark, so a correction of any
+    age still counts.
+    """
+    return conform_columns(stream, TABLES["cambio_resultado"]).dropDuplicates(["seq"])
 
 
 class CorrectionsWriter:
@@ -70,7 +72,7 @@ class CorrectionsWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         stored_ids = read_table(spark, self.tables_path, "resultado").select("id_resultado").distinct()
-        new = _new_changes(batch, self.log_path, batch_id)
+        new = batch.persist()
         known = new.join(stored_ids, "id_resultado", "left_semi")
         write_batch(new, self.log_path, batch_id)
 
@@ -81,6 +83,7 @@ class CorrectionsWriter:
         write_batch(add_links(existing_links, proposed), self.links_path, batch_id)
 
         self._upsert_latest(spark, known)
+        new.unpersist()
 
     def _upsert_latest(self, spark: SparkSession, known: DataFrame) -> None:
         current = read_table_or_empty(spark, self.latest_path, LATEST_SCHEMA)
@@ -120,25 +123,46 @@ def stream_corrections(
     stream: DataFrame, out: str, tables_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     writer = CorrectionsWriter(out, tables_path)
-    return start(stream, writer, checkpoint, available_now)
+    return start(first_deliveries(stream), writer, checkpoint, available_now)
 
 
 class HourlyWriter:
-    """Logs distinct corrections and republishes the counts of the hours a batch touches."""
+    """Logs distinct corrections by arrival day and republishes the hours a batch touches.
+
+    The log is partitioned by arrival day and batch. A micro-batch collects
+    the days it touches (bounded by the calendar) and reads only those
+    partitions to recount its hours, so its cost follows the days it covers,
+    not the length of the history.
+    """
 
     def __init__(self, out: str):
-        self.log_path = f"{out}/cambio_resultado"
+        self.log_path = f"{out}/cambio_resultado_por_dia"
         self.hourly_path = f"{out}/por_hora"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = _new_changes(batch, self.log_path, batch_id)
-        write_batch(new, self.log_path, batch_id)
-        logged = read_batches(spark, self.log_path, CHANGES_SCHEMA).withColumn("hora", _hour())
-        # One row per touched hour of this batch.
-        touched = new.select(_hour().alias("hora")).distinct()
-        counts = hourly_counts(logged.join(touched, "hora", "left_semi"))
-        write_batch(counts, self.hourly_path, batch_id)
+        new = batch.select("seq", "id_resultado", "recibido_en").withColumn("hora", _hour()).withColumn(
+            "dia", F.to_date("hora")
+        ).persist()
+        try:
+            days = [r[0] for r in new.select("dia").distinct().collect()]
+            # One file per arrival day of the batch, however the batch is split.
+            (
+                new.repartition("dia")
+                .withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("dia", BATCH_COLUMN)
+                .parquet(self.log_path)
+            )
+            if not days:
+                return
+            logged = spark.read.parquet(self.log_path).where(F.col("dia").isin(days))
+            touched = new.select("hora").distinct()
+            counts = hourly_counts(logged.join(touched, "hora", "left_semi"))
+            write_batch(counts, self.hourly_path, batch_id)
+        finally:
+            new.unpersist()
 
     def counts(self, spark: SparkSession) -> DataFrame:
         published = read_batches(spark, self.hourly_path, HOURLY_SCHEMA)
@@ -165,4 +189,4 @@ def hourly_counts(changes: DataFrame) -> DataFrame:
 
 
 def stream_corrections_per_hour(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    return start(stream, HourlyWriter(out), checkpoint, available_now)
+    return start(first_deliveries(stream), HourlyWriter(out), checkpoint, available_now)

@@ -126,10 +126,15 @@ def test_corrections_stream_equals_batch(spark, scratch):
     source, out, ckpt = os.path.join(scratch, "in"), os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     writer = stream_corr.CorrectionsWriter(out, path)
     writer.seed(spark)
+    def arriving():
+        return stream_corr.first_deliveries(
+            table_stream(spark, source, "cambio_resultado", single_file=False, max_files_per_trigger=1)
+        )
+
     _release(files[:1], source)
-    run_to_end(start(table_stream(spark, source, "cambio_resultado", single_file=False, max_files_per_trigger=1), writer, ckpt))
+    run_to_end(start(arriving(), writer, ckpt))
     _release(files[1:], source)
-    run_to_end(start(table_stream(spark, source, "cambio_resultado", single_file=False, max_files_per_trigger=1), writer, ckpt))
+    run_to_end(start(arriving(), writer, ckpt))
     links = sorted(tuple(r) for r in writer.links(spark).collect())
     assert links == sorted(tuple(r) for r in corrections.accumulated_links(t.resultado, t.cambio_resultado).collect())
     assert_same_rows(
