@@ -18,10 +18,10 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from labflow.functions.status import HIGH, HIGH_CONDITION, LOW, LOW_CONDITION, default_condition, result_status
 from labflow.operators.results import RESULT_COLUMNS, distinct_results
+from labflow.operators.sequences import id_block, sequence_steps
 
 VALUE_COLUMNS = [c for c in RESULT_COLUMNS if c != "id_resultado"]
 
@@ -114,8 +114,10 @@ def correction_history(results: DataFrame, changes: DataFrame) -> DataFrame:
     """Per corrected known result: counts, seq range, late arrivals and status change.
 
     A correction is late when it arrived after some correction of the same
-    result with a higher seq. That is decided per result by a running
-    minimum of arrival times over the corrections in descending seq order.
+    result with a higher seq: after the earliest arrival among the higher
+    seqs. That minimum is a running minimum over the corrections in
+    descending seq order, computed in bounded chunks of seq numbers, so a
+    result corrected very often is never gathered in one task.
     """
     stored = distinct_results(results.select(*RESULT_COLUMNS)).select(
         "id_resultado", result_status().alias("estado_original")
@@ -124,12 +126,14 @@ def correction_history(results: DataFrame, changes: DataFrame) -> DataFrame:
         ["seq"]
     )
     corr = corr.join(stored.select("id_resultado"), "id_resultado", "left_semi")
-    later_seqs = Window.partitionBy("id_resultado").orderBy(F.col("seq").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    corr = corr.withColumn("_first_higher", F.min("recibido_en").over(later_seqs)).withColumn(
-        "_late", F.coalesce(F.col("recibido_en") > F.col("_first_higher"), F.lit(False))
-    )
+    corr = corr.withColumn("_down", -F.col("seq")).withColumn("_block", id_block("_down"))
+    corr = sequence_steps(
+        corr,
+        group=["id_resultado"],
+        order=["_down"],
+        chunk=["_block"],
+        mins_before={"_first_higher": F.col("recibido_en")},
+    ).withColumn("_late", F.coalesce(F.col("recibido_en") > F.col("_first_higher"), F.lit(False)))
     agg = corr.groupBy("id_resultado").agg(
         F.count_distinct("seq").alias("n_correcciones"),
         F.min("seq").alias("primer_seq"),

@@ -43,9 +43,12 @@ def sequence_steps(
     chunk: Sequence[str],
     carry: Sequence[str] = (),
     weights: dict[str, Column] | None = None,
+    mins_before: dict[str, Column] | None = None,
 ) -> DataFrame:
     """``df`` with ``pos`` (1-based position in its group), ``prev_<c>`` for ``carry``
-    columns (null for the first row) and, per weight, its inclusive running sum.
+    columns (null for the first row), per weight its inclusive running sum, and
+    per ``mins_before`` entry the minimum of that column over the rows before
+    (null for the first row).
 
     ``order`` must be unique within a group, and ``chunk`` columns must be a
     non-decreasing function of ``order`` within a group (for example the
@@ -53,8 +56,13 @@ def sequence_steps(
     """
     group, order, chunk, carry = list(group), list(order), list(chunk), list(carry)
     weights = weights or {}
+    mins_before = mins_before or {}
     part = group + chunk
-    base = df.select("*", *[w.cast("long").alias(f"_w_{k}") for k, w in weights.items()])
+    base = df.select(
+        "*",
+        *[w.cast("long").alias(f"_w_{k}") for k, w in weights.items()],
+        *[m.alias(f"_m_{k}") for k, m in mins_before.items()],
+    )
     local_w = Window.partitionBy(*part).orderBy(*order)
     upto = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = base.select(
@@ -62,12 +70,14 @@ def sequence_steps(
         F.row_number().over(local_w).alias("_lpos"),
         *[F.sum(f"_w_{k}").over(upto).alias(f"_lcum_{k}") for k in weights],
         *[F.lag(c).over(local_w).alias(f"_lprev_{c}") for c in carry],
+        *[F.min(f"_m_{k}").over(local_w.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_lmin_{k}") for k in mins_before],
     )
     # Summarising the windowed rows keeps their partitioning on the chunk key,
     # so the summary needs no shuffle of its own.
     summary = local.groupBy(*part).agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.sum(f"_w_{k}").alias(f"_n_{k}") for k in weights],
+        *[F.min(f"_m_{k}").alias(f"_cmin_{k}") for k in mins_before],
         F.max(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], *carry)).alias("_last"),
     )
     chunks_w = Window.partitionBy(*group).orderBy(*chunk)
@@ -76,6 +86,7 @@ def sequence_steps(
         *part,
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
         *[F.coalesce(F.sum(f"_n_{k}").over(before), F.lit(0)).alias(f"_before_{k}") for k in weights],
+        *[F.min(f"_cmin_{k}").over(before).alias(f"_bmin_{k}") for k in mins_before],
         F.lag("_last").over(chunks_w).alias("_prev_last"),
     )
     joined = local.join(summary, part)
@@ -84,6 +95,7 @@ def sequence_steps(
         *df.columns,
         (F.col("_before") + F.col("_lpos")).cast("long").alias("pos"),
         *[(F.col(f"_before_{k}") + F.col(f"_lcum_{k}")).cast("long").alias(k) for k in weights],
+        *[F.least(F.col(f"_bmin_{k}"), F.col(f"_lmin_{k}")).alias(k) for k in mins_before],
         *[
             F.when(first_in_chunk, F.col("_prev_last").getField(c)).otherwise(F.col(f"_lprev_{c}")).alias(f"prev_{c}")
             for c in carry

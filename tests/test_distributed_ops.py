@@ -48,7 +48,8 @@ def _brute_sequences(rows):
         count = 0
         for pos, r in enumerate(g, start=1):
             count += r[4]
-            out[r[0]] = (pos, g[pos - 2][0] if pos > 1 else None, count)
+            earlier = [x[5] for x in g[: pos - 1]]
+            out[r[0]] = (pos, g[pos - 2][0] if pos > 1 else None, count, min(earlier) if earlier else None)
     return out
 
 
@@ -58,14 +59,20 @@ def test_sequence_steps_match_a_sort_with_a_hot_group(spark):
     for rid in range(1, 400):
         hot = rid % 3 != 0  # two thirds of the rows belong to one patient and biomarker
         patient, bio = (1, 1) if hot else (rng.randint(2, 6), rng.randint(1, 3))
-        rows.append((rid * 7, patient, bio, rng.randint(0, 12), rng.randint(0, 1)))
-    df = spark.createDataFrame(rows, "id_resultado long, p long, b long, d int, f int").repartition(4)
+        rows.append((rid * 7, patient, bio, rng.randint(0, 12), rng.randint(0, 1), rng.randint(0, 1000)))
+    df = spark.createDataFrame(rows, "id_resultado long, p long, b long, d int, f int, m int").repartition(4)
     # Blocks of four ids cut the hot group into many chunks.
     chunked = df.withColumn("_block", id_block("id_resultado", 4))
     seq = sequence_steps(
-        chunked, ["p", "b"], ["d", "id_resultado"], ["d", "_block"], carry=["id_resultado"], weights={"n_f": F.col("f")}
+        chunked,
+        ["p", "b"],
+        ["d", "id_resultado"],
+        ["d", "_block"],
+        carry=["id_resultado"],
+        weights={"n_f": F.col("f")},
+        mins_before={"m_before": F.col("m")},
     )
-    got = {r["id_resultado"]: (r["pos"], r["prev_id_resultado"], r["n_f"]) for r in seq.collect()}
+    got = {r["id_resultado"]: (r["pos"], r["prev_id_resultado"], r["n_f"], r["m_before"]) for r in seq.collect()}
     assert got == _brute_sequences(rows)
 
 
