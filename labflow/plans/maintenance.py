@@ -1,0 +1,143 @@
+"""Jobs that change stored tables: upserts, link maintenance, registration and inserts.
+
+Parquet has no ``UPDATE`` or ``MERGE``, so a table that is changed by key is
+kept in buckets of its key (``_bucket``, a hash of the result id). A change
+rewrites only the buckets it touches: their new contents are computed,
+written to the checkpoint folder, and then replace those buckets by dynamic
+partition overwrite. Every job computes its output from its inputs alone,
+so running it again with the same inputs leaves the tables as they are.
+Appends go to new files or to a batch partition a rerun replaces.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from labflow.operators import corrections, marts, registration
+from labflow.operators.append import insert_results
+from labflow.operators.conditions import LINK_COLUMNS, add_links, derive_conditions
+from labflow.operators.keys import max_key
+from labflow.operators.results import RESULT_COLUMNS
+from labflow.schemas import TABLES
+from labflow.session import materialize
+from labflow.sources.sinks import append_table, read_batches, write_batch, write_table
+
+BUCKETS = 64
+BUCKET = "_bucket"
+
+
+def result_bucket(col: str = "id_resultado", buckets: int = BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
+
+
+def write_bucketed(df: DataFrame, path: str) -> None:
+    """Write a table keyed by result id in buckets of that id."""
+    write_table(df.withColumn(BUCKET, result_bucket()), path, partition_by=[BUCKET])
+
+
+def replace_by_id(spark: SparkSession, path: str, ids: DataFrame, rows: DataFrame) -> DataFrame:
+    """In the bucketed table at ``path``, replace every row of the ``ids`` by ``rows``.
+
+    ``rows`` may hold several rows per id or none (the id's rows are then
+    removed). Only the buckets of ``ids`` are read and rewritten. Returns the
+    touched buckets.
+    """
+    stored = spark.read.parquet(path)
+    keyed_ids = ids.select("id_resultado").distinct().withColumn(BUCKET, result_bucket())
+    # One row per touched bucket: bounded by BUCKETS.
+    touched = F.broadcast(keyed_ids.select(BUCKET).distinct())
+    kept = stored.join(touched, BUCKET, "left_semi").join(keyed_ids.select("id_resultado"), "id_resultado", "left_anti")
+    fresh = rows.withColumn(BUCKET, result_bucket()).select(*stored.columns)
+    write_table(materialize(kept.unionByName(fresh)), path, partition_by=[BUCKET])
+    return touched
+
+
+def apply_corrections(
+    spark: SparkSession, current_path: str, links_path: str, changes: DataFrame, mode: str = "accumulate"
+) -> None:
+    """Apply a batch of corrections to the bucketed current-results and link tables.
+
+    Each known result takes the values of its highest-seq correction when
+    that seq is newer than the one already applied. In ``accumulate`` mode
+    every correction adds the link its values give, never removing one; in
+    ``reconcile`` mode the links of each corrected result are replaced by
+    those of its new value.
+    """
+    current = spark.read.parquet(current_path)
+    known = changes.join(current.select("id_resultado"), "id_resultado", "left_semi")
+    latest = corrections.latest_corrections(known)
+    applied = current.select("id_resultado", F.col("ultimo_seq").alias("_applied"))
+    newer = latest.join(applied, "id_resultado").where(
+        F.col("_applied").isNull() | (F.col("ultimo_seq") > F.col("_applied"))
+    ).select("id_resultado", *corrections.VALUE_COLUMNS, "ultimo_seq")
+    newer = materialize(newer)
+    if mode == "accumulate":
+        stored_links = spark.read.parquet(links_path).select(*LINK_COLUMNS)
+        fresh_links = materialize(add_links(stored_links, derive_conditions(known)))
+        append_table(fresh_links.withColumn(BUCKET, result_bucket()), links_path, partition_by=[BUCKET])
+    elif mode == "reconcile":
+        replace_by_id(spark, links_path, newer, derive_conditions(newer))
+    else:
+        raise ValueError(f"unknown correction mode {mode!r}")
+    replace_by_id(spark, current_path, newer, newer)
+
+
+def start_current_tables(spark: SparkSession, results: DataFrame, current_path: str, links_path: str) -> None:
+    """Create the bucketed current-results and link tables from the stored results."""
+    stored = results.dropDuplicates(["id_resultado"]).select(*RESULT_COLUMNS).withColumn(
+        "ultimo_seq", F.lit(None).cast("long")
+    )
+    write_bucketed(stored, current_path)
+    write_bucketed(derive_conditions(results), links_path)
+
+
+def insert_results_into(spark: SparkSession, results_path: str, links_path: str, batch: DataFrame) -> None:
+    """Append a batch of results and the links of its new rows only.
+
+    Ids already stored are skipped, so replaying a batch appends nothing.
+    """
+    stored = spark.read.parquet(results_path)
+    links = spark.read.parquet(links_path)
+    new_results, new_links = insert_results(stored, links, batch)
+    new_results = materialize(new_results)
+    new_links = materialize(new_links)
+    append_table(new_results.withColumn(BUCKET, result_bucket()), results_path, partition_by=[BUCKET])
+    append_table(new_links.withColumn(BUCKET, result_bucket()), links_path, partition_by=[BUCKET])
+
+
+def register_batch(
+    spark: SparkSession,
+    out: str,
+    requests: DataFrame,
+    patients: DataFrame,
+    biomarkers: DataFrame,
+    studies: DataFrame,
+    results: DataFrame,
+    batch_id: int,
+    at: dt.datetime,
+) -> registration.Registration:
+    """Register a batch of requests into batch-versioned tables under ``out``.
+
+    Validation comes first and nothing of a rejected request is written.
+    Key offsets come from the stored tables plus the batches registered
+    before ``batch_id``, so rerunning a batch yields the same ids and
+    replaces its own partitions instead of adding rows.
+    """
+    earlier_studies = read_batches(spark, f"{out}/estudio", TABLES["estudio"].schema, before=batch_id)
+    earlier_results = read_batches(spark, f"{out}/resultado", TABLES["resultado"].schema, before=batch_id)
+    max_study = max(max_key(studies, "id_estudio"), max_key(earlier_studies, "id_estudio"))
+    max_result = max(max_key(results, "id_resultado"), max_key(earlier_results, "id_resultado"))
+    audit_schema = TABLES["transaccion_estudio"].schema
+    max_audit = max_key(read_batches(spark, f"{out}/transaccion_estudio", audit_schema, before=batch_id), "id_transaccion_estudio")
+    reg = registration.register_studies(requests, patients, biomarkers, max_study, max_result)
+    write_batch(reg.studies, f"{out}/estudio", batch_id)
+    write_batch(reg.results, f"{out}/resultado", batch_id)
+    write_batch(reg.links, f"{out}/resultado_condicion", batch_id)
+    write_batch(reg.rejections, f"{out}/solicitud_rechazada", batch_id)
+    audit = marts.study_audit_rows(reg.studies, "INSERT", at.replace(tzinfo=None), offset=max_audit)
+    write_batch(audit, f"{out}/transaccion_estudio", batch_id)
+    return reg
+

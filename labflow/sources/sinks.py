@@ -35,9 +35,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         df.write.mode("errorifexists").parquet(path)
 
 
-def append_table(df: DataFrame, path: str) -> None:
+def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Add ``df``'s rows as new files; existing files are not touched."""
-    df.write.mode("append").parquet(path)
+    w = df.write.mode("append")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:

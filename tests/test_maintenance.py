@@ -1,0 +1,72 @@
+"""Jobs that change stored tables: results after corrections, inserts and registration."""
+
+import datetime as dt
+import os
+
+from pyspark.sql import functions as F
+
+from conftest import sf_dir
+from frames import assert_same_rows, spark_rows
+from labflow.operators import corrections
+from labflow.operators.conditions import derive_conditions
+from labflow.plans import maintenance
+from labflow.sources.tables import LabTables
+
+
+def _table(spark, path, *cols):
+    df = spark.read.parquet(path).drop(maintenance.BUCKET)
+    return spark_rows(df.select(*cols) if cols else df)
+
+
+def test_corrections_in_place_accumulate_and_rerun(spark, scratch):
+    t = LabTables(spark, sf_dir("sf0.001"))
+    cur, links = os.path.join(scratch, "actual"), os.path.join(scratch, "links")
+    maintenance.start_current_tables(spark, t.resultado, cur, links)
+    for _ in range(2):  # the second run must change nothing
+        maintenance.apply_corrections(spark, cur, links, t.cambio_resultado, mode="accumulate")
+        assert_same_rows(_table(spark, cur), spark_rows(corrections.current_results(t.resultado, t.cambio_resultado)))
+        assert_same_rows(
+            _table(spark, links, "id_resultado", "id_condicion"),
+            spark_rows(corrections.accumulated_links(t.resultado, t.cambio_resultado)),
+        )
+
+
+def test_corrections_in_place_in_two_batches_reconcile(spark, scratch):
+    t = LabTables(spark, sf_dir("sf0.001"))
+    cur, links = os.path.join(scratch, "actual"), os.path.join(scratch, "links")
+    maintenance.start_current_tables(spark, t.resultado, cur, links)
+    ch = t.cambio_resultado
+    cut = ch.approxQuantile("seq", [0.5], 0.0)[0]
+    # Later seqs first, then earlier ones: the highest seq must still win.
+    maintenance.apply_corrections(spark, cur, links, ch.where(F.col("seq") > cut), mode="reconcile")
+    maintenance.apply_corrections(spark, cur, links, ch.where(F.col("seq") <= cut), mode="reconcile")
+    current = corrections.current_results(t.resultado, ch)
+    assert_same_rows(_table(spark, cur), spark_rows(current))
+    assert_same_rows(_table(spark, links, "id_resultado", "id_condicion"), spark_rows(derive_conditions(current)))
+
+
+def test_insert_results_replayed(spark, scratch):
+    t = LabTables(spark, sf_dir("sf0.001"))
+    res, links = os.path.join(scratch, "resultado"), os.path.join(scratch, "links")
+    first = t.resultado.where(F.col("id_estudio") % 2 == 0)
+    rest = t.resultado.where(F.col("id_estudio") % 2 == 1)
+    maintenance.write_bucketed(first.dropDuplicates(["id_resultado"]), res)
+    maintenance.write_bucketed(derive_conditions(first), links)
+    maintenance.insert_results_into(spark, res, links, rest)
+    maintenance.insert_results_into(spark, res, links, rest)
+    assert_same_rows(_table(spark, links), spark_rows(derive_conditions(t.resultado)))
+    assert spark.read.parquet(res).count() == t.resultado.select("id_resultado").distinct().count()
+
+
+def test_register_batch_rerun_gives_same_ids(spark, scratch):
+    t = LabTables(spark, sf_dir("sf0.001"))
+    at = dt.datetime(2026, 3, 1)
+    args = (t.solicitud_estudio, t.paciente, t.biomarcador, t.estudio, t.resultado)
+    maintenance.register_batch(spark, scratch, *args, batch_id=0, at=at)
+    first = _table(spark, os.path.join(scratch, "resultado"))
+    maintenance.register_batch(spark, scratch, *args, batch_id=0, at=at)
+    assert_same_rows(_table(spark, os.path.join(scratch, "resultado")), first)
+    audit = spark.read.parquet(os.path.join(scratch, "transaccion_estudio"))
+    studies = spark.read.parquet(os.path.join(scratch, "estudio"))
+    assert audit.count() == studies.count()
+    assert audit.where(F.col("accion") != "INSERT").count() == 0
