@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -135,13 +137,18 @@ def recommendation_reach(
     )
 
 
-def study_audit_rows(touched_studies: DataFrame, action: str, at, offset: int = 0) -> DataFrame:
-    """Audit rows for the touched studies, numbered above ``offset`` in ``id_estudio`` order."""
+def study_audit_rows(touched_studies: DataFrame, action: str, at: dt.datetime, offset: int = 0) -> DataFrame:
+    """Audit rows for the touched studies, numbered above ``offset`` in ``id_estudio`` order.
+
+    ``at`` is a wall-clock time without zone, stored as given whatever the
+    session's time zone.
+    """
     studies = touched_studies.select("id_estudio").distinct()
     keyed = assign_keys_above(studies, "id_estudio", "id_transaccion_estudio", offset)
+    stamp = F.lit(at.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
     return keyed.select(
         "id_transaccion_estudio",
         "id_estudio",
-        F.lit(at).cast("timestamp_ntz").alias("fecha_transaccion"),
+        stamp.alias("fecha_transaccion"),
         F.lit(action).alias("accion"),
     )

@@ -137,7 +137,7 @@ def register_batch(
     write_batch(reg.results, f"{out}/resultado", batch_id)
     write_batch(reg.links, f"{out}/resultado_condicion", batch_id)
     write_batch(reg.rejections, f"{out}/solicitud_rechazada", batch_id)
-    audit = marts.study_audit_rows(reg.studies, "INSERT", at.replace(tzinfo=None), offset=max_audit)
+    audit = marts.study_audit_rows(reg.studies, "INSERT", at, offset=max_audit)
     write_batch(audit, f"{out}/transaccion_estudio", batch_id)
     return reg
 
