@@ -3,12 +3,16 @@
 Patients and studies form a bipartite graph through the results. Each
 patient starts labelled with its own id; every round, a study takes the
 smallest label among its patients and a patient the smallest label among
-its studies, until no label changes. The fixed point labels every patient
-with the smallest id of its connected component.
-
-Every round is two joins and two grouped minimums, folded partially on the
-map side, so a patient with very many studies costs one partial row per
-task. Labels are written to the checkpoint folder every few rounds to cut
+its studies, and then each patient also takes the label of the patient its
+label names (pointer jumping), until no label changes. The fixed point
+labels every patient with the smallest id of its connected component.
+Pointer jumping shortens long chains of patients geometrically, so the
+number of rounds stays small even when the graph's diameter is large.
+
+Every round is three joins and two grouped minimums, folded partially on
+the map side, so a patient with very many studies costs one partial row
+per task; the join on the label is skewed toward large groups, which
+adaptive execution splits. Labels are written to the checkpoint folder every few rounds to cut
 the lineage, which also makes the loop survive the loss of executors.
 """
 
@@ -35,10 +39,17 @@ def connected_patients(results: DataFrame) -> DataFrame:
         proposed = (
             edges.join(study_labels, "id_estudio").groupBy("id_paciente").agg(F.min("_s").alias("_p"))
         )
-        updated = labels.join(proposed, "id_paciente", "left").select(
+        stepped = labels.join(proposed, "id_paciente", "left").select(
             "id_paciente",
+            F.col("grupo").alias("_old"),
             F.least(F.col("grupo"), F.coalesce(F.col("_p"), F.col("grupo"))).alias("grupo"),
-            (F.coalesce(F.col("_p"), F.col("grupo")) < F.col("grupo")).alias("_changed"),
+        )
+        # Every label is a patient id, so each patient can read its label's label.
+        pointed = stepped.select(F.col("id_paciente").alias("grupo"), F.col("grupo").alias("_jump"))
+        updated = stepped.join(pointed, "grupo", "left").select(
+            "id_paciente",
+            F.least(F.col("grupo"), F.coalesce(F.col("_jump"), F.col("grupo"))).alias("grupo"),
+            (F.least(F.col("grupo"), F.coalesce(F.col("_jump"), F.col("grupo"))) < F.col("_old")).alias("_changed"),
         )
         updated = materialize(updated) if round_no % CHECKPOINT_EVERY == 0 else updated.cache()
         changed = updated.where("_changed").limit(1).count()
