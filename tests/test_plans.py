@@ -58,3 +58,23 @@ def test_projection_reads_only_needed_columns(spark):
 def test_results_shuffled_once_for_out_of_range(spark):
     plan = _plan(views.out_of_range(spark, sf_dir("sf0.001")))
     assert plan.count("Exchange hashpartitioning") <= 1
+
+
+# Reports over the growing tables: none may move all rows into one partition.
+GROWING = [
+    (views, "patient_history"),
+    (views, "patient_summary"),
+    (corrections, "correction_history"),
+    (analytics, "result_deltas"),
+    (analytics, "persistent_out_of_range"),
+    (analytics, "latest_result_per_biomarker"),
+    (analytics, "time_between_studies"),
+    (analytics, "outlier_values"),
+    (marts, "recommendation_reach"),
+]
+
+
+@pytest.mark.parametrize("module,name", GROWING, ids=[n for _, n in GROWING])
+def test_no_single_partition_exchange(spark, module, name):
+    plan = _plan(getattr(module, name)(spark, sf_dir("sf0.001")))
+    assert "SinglePartition" not in plan
