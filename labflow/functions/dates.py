@@ -105,7 +105,3 @@ def parse_mixed_date(text: Column | str) -> Column:
     )
     ambigua = F.coalesce(dmy.isNotNull() & mdy.isNotNull() & (dmy != mdy), F.lit(False))
     return F.struct(fecha.alias("fecha"), forma.alias("forma"), ambigua.alias("ambigua"))
-
-
-def month_start(d: Column | str) -> Column:
-    return F.trunc(_col(d), "month")

@@ -27,17 +27,3 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tupl
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows."""
     return checked_broadcast(df, max_rows)[0]
-
-
-def exists_in(df: DataFrame, parent: DataFrame, column: str, parent_column: str | None = None) -> DataFrame:
-    """Rows of ``df`` whose ``column`` has a row in ``parent``."""
-    parent_column = parent_column or column
-    keys = parent.select(F.col(parent_column).alias(column))
-    return df.join(keys, column, "left_semi")
-
-
-def missing_in(df: DataFrame, parent: DataFrame, column: str, parent_column: str | None = None) -> DataFrame:
-    """Rows of ``df`` whose non-null ``column`` has no row in ``parent``."""
-    parent_column = parent_column or column
-    keys = parent.select(F.col(parent_column).alias(column))
-    return df.where(F.col(column).isNotNull()).join(keys, column, "left_anti")

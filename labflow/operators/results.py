@@ -120,17 +120,3 @@ def conform_results(
     clean = tagged.where(F.col("motivo").isNull()).select(*RESULT_COLUMNS)
     rejected = tagged.where(F.col("motivo").isNotNull())
     return clean, rejected
-
-
-def with_existing_parents(
-    results: DataFrame,
-    patients: DataFrame | None = None,
-    studies: DataFrame | None = None,
-    biomarkers: DataFrame | None = None,
-) -> DataFrame:
-    """Results whose given parents exist (semi joins on the key columns)."""
-    out = results
-    for parent, key in ((biomarkers, "id_biomarcador"), (studies, "id_estudio"), (patients, "id_paciente")):
-        if parent is not None:
-            out = out.join(parent.select(key), key, "left_semi")
-    return out
