@@ -22,7 +22,7 @@ from labflow.functions.text import normalize_sex, normalized_text
 from labflow.operators.joins import broadcast_if_small
 from labflow.operators.results import RESULT_COLUMNS, distinct_results, join_studies
 from labflow.operators.sequences import id_block, sequence_steps
-from labflow.operators.views import dimension_broadcast_rows
+from labflow.operators.joins import dimension_broadcast_rows
 
 
 def classified_results(results: DataFrame) -> DataFrame:

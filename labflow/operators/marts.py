@@ -12,7 +12,7 @@ from labflow.functions.status import default_condition, result_status
 from labflow.operators.joins import broadcast_if_small
 from labflow.operators.keys import assign_keys_above
 from labflow.operators.results import RESULT_COLUMNS, join_studies
-from labflow.operators.views import dimension_broadcast_rows
+from labflow.operators.joins import dimension_broadcast_rows
 
 FACT_COLUMNS = [
     "id_hecho",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labflow.functions.status import MISSING, OUT_OF_RANGE, result_status
-from labflow.operators.joins import checked_broadcast
+from labflow.operators.joins import broadcast_if_small, checked_broadcast, dimension_broadcast_rows
 from labflow.schemas import TABLES
 from labflow.sources.tables import conform_columns
 
@@ -97,13 +97,15 @@ def conform_results(
     results with ``motivo``, the first rule they fail. Inverted ranges,
     values on a bound and unusual magnitudes are kept.
 
-    Existence is tested with left joins against the key columns only; the
-    biomarker catalogue is small and is broadcast by the caller.
+    Existence is tested with left joins against the key columns only. The
+    biomarker catalogue is broadcast after a row count; patients and
+    studies are broadcast only while small, otherwise joined by shuffle.
     """
     r = distinct_results(conform_columns(results, TABLES["resultado"]))
-    p = patients.select("id_paciente", F.lit(True).alias("_p")).dropDuplicates(["id_paciente"])
-    s = studies.select("id_estudio", F.lit(True).alias("_s")).dropDuplicates(["id_estudio"])
-    b = biomarkers.select("id_biomarcador", F.lit(True).alias("_b")).dropDuplicates(["id_biomarcador"])
+    rows = dimension_broadcast_rows()
+    p = broadcast_if_small(patients.select("id_paciente").distinct().withColumn("_p", F.lit(True)), rows)
+    s = broadcast_if_small(studies.select("id_estudio").distinct().withColumn("_s", F.lit(True)), rows)
+    b = broadcast_if_small(biomarkers.select("id_biomarcador").distinct().withColumn("_b", F.lit(True)))
     flagged = (
         r.join(b, "id_biomarcador", "left")
         .join(s, "id_estudio", "left")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from labflow.operators import corrections
 from labflow.operators.joins import broadcast_if_small
 from labflow.operators.results import RESULT_COLUMNS, distinct_results
-from labflow.operators.views import dimension_broadcast_rows
+from labflow.operators.joins import dimension_broadcast_rows
 from labflow.plans.corrections import CORRECT_RESULTS_ACCUMULATE_SQL
 from labflow.plans.ingest import CLASSIFIED_LINES_SQL
 from labflow.sources import csv_lines

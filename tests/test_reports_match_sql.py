@@ -135,6 +135,7 @@ def test_assign_keys(spark):
 
 # Reports whose joins to patients and studies change strategy with table size.
 SHUFFLE_CASES = [
+    (results, "conform_results"),
     (views, "patient_history"),
     (views, "out_of_range"),
     (views, "biomarker_conditions"),
@@ -148,7 +149,7 @@ SHUFFLE_CASES = [
 @pytest.mark.parametrize("module,name", SHUFFLE_CASES, ids=[n for _, n in SHUFFLE_CASES])
 def test_large_dimension_joins(spark, monkeypatch, module, name):
     """With patients and studies too large to broadcast, the shuffle joins give the same rows."""
-    from labflow.operators import views as view_ops
+    from labflow.operators import joins
 
-    monkeypatch.setattr(view_ops, "DIMENSION_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "DIMENSION_BROADCAST_ROWS", 0)
     _check(spark, module, name, "sf0.001")
