@@ -168,3 +168,22 @@ def test_fact_refresh_rewrites_only_touched_years(spark, scratch):
     # A rerun with the same corrections changes nothing.
     nightly.refresh_facts(spark, facts_path, t.resultado, changes, t.estudio)
     assert_same_rows(spark_rows(spark.read.parquet(facts_path).drop("anio_estudio")), expected)
+
+
+def test_csv_stream_equals_batch_when_files_arrive_in_pieces(spark, scratch):
+    from labflow.sources import csv_lines
+    from labflow.streaming import csv_ingest
+
+    lines = LabTables(spark, sf_dir("sf0.001")).archivo_csv
+    # Lines of every file are spread over several arriving files.
+    files = _staged_files(lines, os.path.join(scratch, "in"), 5)
+    source, out, ckpt = os.path.join(scratch, "in"), os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    writer = csv_ingest.CsvLinesWriter(out)
+    _release(files[:2], source)
+    run_to_end(start(table_stream(spark, source, "archivo_csv", single_file=False, max_files_per_trigger=1), writer, ckpt))
+    _release(files[2:], source)
+    run_to_end(start(table_stream(spark, source, "archivo_csv", single_file=False, max_files_per_trigger=1), writer, ckpt))
+    classified = csv_lines.classify_lines(lines)
+    for name, loader in csv_lines.LOADERS.items():
+        assert_same_rows(spark_rows(writer.read(spark, name)), spark_rows(loader(classified)))
+    assert_same_rows(spark_rows(writer.read(spark, "cuarentena")), spark_rows(csv_lines.quarantine(classified)))
