@@ -27,6 +27,30 @@ DEFAULT_CONF = {
 }
 
 
+# Target size of one task's input, for scans and shuffles alike.
+TASK_BYTES = 256 * 1024 * 1024
+# Upper bound of shuffle partitions; adaptive execution coalesces from there.
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+
+def scaled_conf(input_bytes: int, cores: int) -> dict[str, str]:
+    """Settings sized for a run over ``input_bytes`` of Parquet on ``cores`` cores.
+
+    Scans split files into tasks of about ``TASK_BYTES``. The shuffle starts
+    with enough partitions for tasks of that size (at least two waves of the
+    cores) and adaptive execution coalesces small ones and splits skewed ones,
+    so a partition fits in executor memory at any scale. For 100 TB on 8,000
+    cores this gives 100,000 shuffle partitions before coalescing.
+    """
+    partitions = max(2 * cores, min(MAX_SHUFFLE_PARTITIONS, -(-input_bytes // TASK_BYTES)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(TASK_BYTES),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TASK_BYTES),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * TASK_BYTES),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "labflow", **conf: str) -> SparkSession:
     """A session with the defaults above; ``conf`` entries override them."""
     builder = SparkSession.builder.appName(app_name)
