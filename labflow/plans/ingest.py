@@ -83,7 +83,7 @@ WITH l AS (
               WHEN 'estudio' THEN 'id_estudio,tipo_estudio,fecha_estudio'
               WHEN 'resultado' THEN 'id_resultado,id_paciente,id_estudio,id_biomarcador,valor_resultado,rango_min,rango_max'
               ELSE 'id_recomendacion,id_condicion,producto_recomendado,descripcion_recomendacion' END
-     OR (layout = 'resultado' AND c = 'Resultado,,,,,,')) AS skip,
+     OR (layout = 'resultado' AND fs[1] = 'Resultado' AND len(list_filter(fs[2:], lambda x: x <> '')) = 0)) AS skip,
     CASE layout WHEN 'paciente' THEN 5 WHEN 'estudio' THEN 3 WHEN 'resultado' THEN 7 ELSE 4 END AS nf
   FROM f
 ), m AS (

@@ -147,3 +147,11 @@ def test_status_on_nan_bounds_never_raises(spark):
     df = spark.createDataFrame([(1.0, NAN, NAN)], "valor_resultado float, rango_min float, rango_max float")
     assert df.select(result_status()).first()[0] in ("Bajo", "Alto", "Normal")
     assert df.select(F.isnan("rango_min")).first()[0]
+
+
+def test_title_line_with_any_number_of_empty_fields(spark):
+    texts = ["Resultado", "Resultado,,", "Resultado,,,,,,", "Resultado,x,,,,,", "1,2,3,4,5.5,1,10"]
+    c = csv_lines.classify_lines(_lines(spark, "t_resultado.csv", texts))
+    skipped = sorted(r["nro_linea"] for r in c.where("_skip").collect())
+    assert skipped == [1, 2, 3]
+    assert [r["nro_linea"] for r in csv_lines.quarantine(c).collect()] == [4]
