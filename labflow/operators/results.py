@@ -33,7 +33,11 @@ def join_studies(results: DataFrame, studies: DataFrame, max_broadcast_rows: int
     their id. A large one is joined by shuffle; since copies of a result
     share their study id, the results are then shuffled once on
     ``id_estudio`` and de-duplicated inside that partitioning, so one
-    exchange serves both the de-duplication and the join.
+    exchange serves both the de-duplication and the join. Studies hold a
+    handful of results each, so no partition is hot. The same trick is not
+    used for patients: a hot patient's partition would be de-duplicated in
+    one task, and the aggregate between shuffle and join would keep adaptive
+    execution from splitting it.
     """
     s, small = checked_broadcast(studies, max_broadcast_rows)
     if small:
