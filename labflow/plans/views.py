@@ -1,4 +1,4 @@
-"""Reports of the five reference views over a folder of stored tables.
+"""Reports of the five reporting views over a folder of stored tables.
 
 Every function takes ``(spark, path)``: ``path`` is the folder holding the
 tables as ``<name>.parquet``. Ages are taken on ``AS_OF``, so a report is
