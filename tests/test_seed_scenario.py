@@ -111,3 +111,18 @@ def test_facts_distances(spark):
     got = rows(v, "id_hecho", "diferencia_min", "diferencia_max")
     assert got == [(1, -20.0, -110.0), (2, 25.0, -5.0), (3, 90.0, 30.0), (4, -5.0, -35.0)]
     assert rows(v, "fecha_estudio")[0] == (dt.date(2025, 10, 1),)
+
+
+def test_views_with_a_stored_link_table(spark):
+    t = seed.seed_tables(spark)
+    links = conditions.derive_conditions(t["resultado"])
+    args = (t["resultado"], t["paciente"], t["estudio"], t["biomarcador"], t["condicion"])
+    assert rows(views.patient_history(*args, links=links, as_of=seed.AS_OF)) == rows(
+        views.patient_history(*args, as_of=seed.AS_OF)
+    )
+    # A result with two stored links appears twice.
+    two = links.unionByName(spark.createDataFrame([(1, 2)], "id_resultado long, id_condicion long"))
+    hist = views.patient_history(*args, links=two, as_of=seed.AS_OF)
+    assert hist.where("id_resultado = 1").count() == 2
+    bc = views.biomarker_conditions(t["resultado"], t["biomarcador"], t["paciente"], t["condicion"], links=two)
+    assert bc.count() == 5
