@@ -93,13 +93,57 @@ def rows_of(rows: Rows, digits: int = 6) -> Counter:
     return out
 
 
-def assert_same_rows(actual: Rows, expected: Rows, digits: int = 6) -> None:
+class _Approx:
+    """A float that equals another within a relative and an absolute tolerance."""
+
+    def __init__(self, value: float):
+        self.value = value
+
+    def matches(self, other: "_Approx") -> bool:
+        return math.isclose(self.value, other.value, rel_tol=1e-5, abs_tol=1e-9)
+
+
+def _split(rec: tuple) -> tuple[tuple, tuple]:
+    """Exact part of a canonical row (floats masked) and its floats in order."""
+    exact, floats = [], []
+    for v in rec:
+        if isinstance(v, float):
+            exact.append("~")
+            floats.append(v)
+        else:
+            exact.append(v)
+    return tuple(exact), tuple(floats)
+
+
+def assert_same_rows(actual: Rows, expected: Rows, digits: int = 12) -> None:
+    """Same multiset of rows; floats may differ by rounding noise."""
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
     a = rows_of(actual, digits)
     e = rows_of(expected, digits)
     missing = e - a
     extra = a - e
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}"
-    )
+    if missing or extra:
+        # Pair the leftovers that differ only in their floats, within tolerance.
+        pool: dict[tuple, list] = {}
+        for rec, n in extra.items():
+            exact, floats = _split(rec)
+            pool.setdefault(exact, []).extend([floats] * n)
+        unmatched = Counter()
+        for rec, n in missing.items():
+            exact, floats = _split(rec)
+            for _ in range(n):
+                candidates = pool.get(exact, [])
+                hit = next(
+                    (i for i, c in enumerate(candidates)
+                     if all(_Approx(x).matches(_Approx(y)) for x, y in zip(c, floats))),
+                    None,
+                )
+                if hit is None:
+                    unmatched[rec] += 1
+                else:
+                    candidates.pop(hit)
+        left = [c for cs in pool.values() for c in cs]
+        assert not unmatched and not left, (
+            f"{sum(unmatched.values())} rows missing, e.g. {list(unmatched)[:3]}; "
+            f"{len(left)} extra, e.g. {left[:3]}"
+        )
