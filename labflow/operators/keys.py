@@ -16,12 +16,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 # Relative rank error of the bucket bounds; it only affects bucket sizes.
 _QUANTILE_ERROR = 0.001
+# Most buckets used; each bucket is numbered by one window task.
+MAX_KEY_BUCKETS = 16_384
 
 
 def max_key(df: DataFrame, key: str) -> int:
@@ -30,11 +33,18 @@ def max_key(df: DataFrame, key: str) -> int:
     return int(value) if value is not None else 0
 
 
-def _bucket(lead: Column, bounds: list[float]) -> Column:
+def _with_bucket(df: DataFrame, lead: str, bounds: list[float]) -> DataFrame:
+    """``df`` with ``_bucket``, the index of the bound interval holding ``lead``.
+
+    A non-decreasing function of ``lead``, found by binary search over the
+    sorted bounds inside the JVM.
+    """
     if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(float(b)) for b in bounds])
-    return F.size(F.filter(arr, lambda b: b < lead.cast("double")))
+        return df.withColumn("_bucket", F.lit(0))
+    splits = [float("-inf")] + bounds + [float("inf")]
+    staged = df.withColumn("_lead", F.col(lead).cast("double"))
+    bucketed = Bucketizer(splits=splits, inputCol="_lead", outputCol="_bucket").transform(staged)
+    return bucketed.withColumn("_bucket", F.col("_bucket").cast("int")).drop("_lead")
 
 
 def running_totals(
@@ -51,11 +61,12 @@ def running_totals(
     """
     cols = [order] if isinstance(order, str) else list(order)
     spark = df.sparkSession
-    n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = min(num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_KEY_BUCKETS)
     probs = [i / n for i in range(1, n)]
-    bounds = sorted({b for b in df.approxQuantile(cols[0], probs, _QUANTILE_ERROR) if b is not None})
-    bucketed = df.select("*", *[w.cast("long").alias(f"_w_{k}") for k, w in weights.items()]).withColumn(
-        "_bucket", _bucket(F.col(cols[0]), bounds)
+    error = min(_QUANTILE_ERROR, 1.0 / (4 * n))
+    bounds = sorted({float(b) for b in df.approxQuantile(cols[0], probs, error) if b is not None})
+    bucketed = _with_bucket(
+        df.select("*", *[w.cast("long").alias(f"_w_{k}") for k, w in weights.items()]), cols[0], bounds
     )
     before_in_bucket = Window.partitionBy("_bucket").orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)
     ranked = bucketed.select(
