@@ -58,8 +58,13 @@ def current_results(results: DataFrame, changes: DataFrame, at: dt.datetime | No
     One row per distinct stored result, with ``ultimo_seq`` the seq applied,
     or null when the result has no correction (received by ``at``).
     """
+    return current_results_from_latest(results, latest_corrections(received_by(changes, at)))
+
+
+def current_results_from_latest(results: DataFrame, latest: DataFrame) -> DataFrame:
+    """The stored results with the given latest correction per result applied."""
     stored = distinct_results(results.select(*RESULT_COLUMNS))
-    latest = latest_corrections(received_by(changes, at)).select(
+    latest = latest.select(
         "id_resultado", *[F.col(c).alias(f"_n_{c}") for c in VALUE_COLUMNS], "ultimo_seq"
     )
     joined = stored.join(latest, "id_resultado", "left")

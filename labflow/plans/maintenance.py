@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,3 +142,30 @@ def register_batch(
     write_batch(audit, f"{out}/transaccion_estudio", batch_id)
     return reg
 
+
+
+def upsert_latest_corrections(spark: SparkSession, latest_path: str, changes: DataFrame) -> None:
+    """Keep, per corrected result, only its highest-seq correction, in buckets of the result id.
+
+    The table grows with the corrected results, not with all results, and a
+    batch rewrites only the buckets of the results it corrects. Taking the
+    highest seq is idempotent, so a rerun leaves the table as it is.
+    """
+    incoming = corrections.latest_corrections(changes).withColumn(BUCKET, result_bucket())
+    try:
+        stored = spark.read.parquet(latest_path)
+        touched = F.broadcast(incoming.select(BUCKET).distinct())  # at most BUCKETS rows
+        candidates = stored.join(touched, BUCKET, "left_semi").unionByName(incoming)
+    except AnalysisException:
+        candidates = incoming
+    merged = candidates.groupBy("id_resultado").agg(
+        F.max(F.struct("ultimo_seq", *corrections.VALUE_COLUMNS, BUCKET)).alias("_c")
+    ).select(
+        "id_resultado", *[F.col(f"_c.{c}").alias(c) for c in corrections.VALUE_COLUMNS], "_c.ultimo_seq", f"_c.{BUCKET}"
+    )
+    write_table(materialize(merged), latest_path, partition_by=[BUCKET])
+
+
+def read_current_results(spark: SparkSession, results: DataFrame, latest_path: str) -> DataFrame:
+    """The stored results with the latest corrections applied when read (merge on read)."""
+    return corrections.current_results_from_latest(results, spark.read.parquet(latest_path).drop(BUCKET))

@@ -70,3 +70,17 @@ def test_register_batch_rerun_gives_same_ids(spark, scratch):
     studies = spark.read.parquet(os.path.join(scratch, "estudio"))
     assert audit.count() == studies.count()
     assert audit.where(F.col("accion") != "INSERT").count() == 0
+
+
+def test_merge_on_read_corrections_in_two_batches(spark, scratch):
+    t = LabTables(spark, sf_dir("sf0.001"))
+    latest = os.path.join(scratch, "ultima")
+    ch = t.cambio_resultado
+    cut = ch.approxQuantile("seq", [0.5], 0.0)[0]
+    # Later seqs first, then earlier ones, then the later ones again.
+    for part in (ch.where(F.col("seq") > cut), ch.where(F.col("seq") <= cut), ch.where(F.col("seq") > cut)):
+        maintenance.upsert_latest_corrections(spark, latest, part)
+    assert_same_rows(
+        spark_rows(maintenance.read_current_results(spark, t.resultado, latest)),
+        spark_rows(corrections.current_results(t.resultado, ch)),
+    )
