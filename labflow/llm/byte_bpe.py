@@ -30,7 +30,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # How the vocabulary's texts are split before merging; part of its definition.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Encoded words and checked pairs kept per Python worker; beyond it they start anew.
-MEMO_ENTRIES = 500_000
+MEMO_ENTRIES = 150_000
 
 
 def read_ranks(path: str) -> dict[str, int]:
@@ -146,8 +146,8 @@ def encode(text: Column, ranks: dict[str, int], pattern: str = SPLIT_PATTERN) ->
         encoder, split = kept.value["encoder"], regex.compile(pattern).findall
         for column in columns:
             rows = []
-            for value in column.to_pylist():
-                rows.append(b"".join(map(encoder.__getitem__, split(value or ""))))
+            for value in column:
+                rows.append(b"".join(map(encoder.__getitem__, split(value.as_py() or ""))))
                 encoder.trim()
             ends = np.cumsum([0, *map(len, rows)]) // 4
             flat = pa.array(np.frombuffer(b"".join(rows), np.int32))
