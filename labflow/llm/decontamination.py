@@ -54,6 +54,10 @@ def with_fingerprints(texts: DataFrame, window: int = WINDOW_WORDS, run: int = R
     return hashed.withColumn("prints", F.array_distinct("prints"))
 
 
+def _short_print(window: Column, length: Column) -> Column:
+    return F.xxhash64(window, length)
+
+
 def _windows(texts: DataFrame, length: int) -> Column:
     starts = F.sequence(F.lit(1), F.size("words") - length + 1)
     return F.when(F.size("words") >= length, F.transform(starts, lambda i: F.struct(
@@ -87,14 +91,15 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
         "passages",
     )
     keys = with_fingerprints(items.where(F.size("words") >= window), window).select(F.explode_outer("prints").alias("print"))
-    short = passages.where(F.col("length") < window).select(F.xxhash64("window", "length").alias("print"))
+    short = passages.where(F.col("length") < window).select(_short_print(F.col("window"), F.col("length")).alias("print"))
     keys = stored(keys.unionByName(short).distinct(), "prints")
 
     texts = documents.select(F.col("doc_id"), F.col("text")).where("doc_id is not null")
     read = with_fingerprints(texts.select("doc_id", words_of(F.col("text")).alias("words")), window)
     prints = F.when(F.size("words") >= window, F.col("prints")).otherwise(F.array().cast("array<bigint>"))
     for n in sorted(n for n in lengths if n < window):
-        whole = F.transform(_windows(read, n), lambda w, n=n: F.xxhash64(w["window"], F.lit(n)))
+        length = F.lit(n)
+        whole = F.transform(_windows(read, n), lambda w: _short_print(w["window"], length))
         prints = F.concat(prints, F.coalesce(whole, F.array().cast("array<bigint>")))
     # explode() would add a filter on the array that computes all of its hashes once more.
     suspects = stored(

@@ -43,8 +43,8 @@ BLOCK_SHINGLES = 100_000
 
 _rng = np.random.default_rng(20240229)
 ORDER_SEEDS = _rng.integers(1, 2**63, ROWS, dtype=np.uint64)
-# Where an empty bucket looks for a value, in turn.
-BORROW_FROM = np.stack([_rng.permutation(BANDS) for _ in range(BANDS)])
+# Where a bucket takes its value from: itself, or if it is empty the first filled one of the others in this order.
+BORROW_FROM = np.stack([np.append(own, _rng.permutation(np.delete(np.arange(BANDS), own))) for own in range(BANDS)])
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
