@@ -19,10 +19,8 @@ from pyspark.sql import Window
 from labflow.functions.dates import age_years
 from labflow.functions.status import HIGH, LOW, MISSING, is_out_of_range, result_status
 from labflow.functions.text import normalize_sex, normalized_text
-from labflow.operators.joins import broadcast_if_small
 from labflow.operators.results import RESULT_COLUMNS, distinct_results, join_studies
-from labflow.operators.sequences import id_block, sequence_steps
-from labflow.operators.joins import dimension_broadcast_rows
+from labflow.operators.sequences import sequence_steps
 
 
 def classified_results(results: DataFrame) -> DataFrame:
@@ -33,7 +31,7 @@ def classified_results(results: DataFrame) -> DataFrame:
 def dated_results(results: DataFrame, studies: DataFrame) -> DataFrame:
     """Distinct results with status whose study exists and has a date, with ``fecha_estudio``."""
     s = studies.select("id_estudio", "fecha_estudio").where(F.col("fecha_estudio").isNotNull())
-    joined = join_studies(results.select(*RESULT_COLUMNS), s, dimension_broadcast_rows())
+    joined = join_studies(results.select(*RESULT_COLUMNS), s)
     return joined.withColumn("estado", result_status())
 
 
@@ -43,7 +41,7 @@ def _count_if(cond) -> F.Column:
 
 def out_of_range_rate_by_biomarker(results: DataFrame, biomarkers: DataFrame) -> DataFrame:
     """Per biomarker with results: counts by status and the share out of range."""
-    b = broadcast_if_small(biomarkers.select("id_biomarcador", "nombre_biomarcador"))
+    b = biomarkers.select("id_biomarcador", "nombre_biomarcador")
     counts = classified_results(results).groupBy("id_biomarcador").agg(
         F.count(F.lit(1)).alias("n_resultados"),
         _count_if(F.col("estado") == LOW).alias("n_bajo"),
@@ -150,17 +148,13 @@ _SEQ_GROUP = ["id_paciente", "id_biomarcador"]
 _SEQ_ORDER = ["fecha_estudio", "id_resultado"]
 
 
-def _seq_chunk(df: DataFrame) -> DataFrame:
-    return df.withColumn("_block", id_block())
-
-
 def result_deltas(results: DataFrame, studies: DataFrame) -> DataFrame:
     """Change of each result from the same patient's previous result for the biomarker."""
     seq = sequence_steps(
-        _seq_chunk(measured_sequence(results, studies)),
+        measured_sequence(results, studies),
         group=_SEQ_GROUP,
         order=_SEQ_ORDER,
-        chunk=["fecha_estudio", "_block"],
+        chunk=["fecha_estudio"],
         carry=["id_resultado", "fecha_estudio", "valor_resultado"],
     )
     return seq.where(F.col("prev_id_resultado").isNotNull()).select(
@@ -180,10 +174,10 @@ def persistent_out_of_range(results: DataFrame, studies: DataFrame, min_run: int
     a constant ``pos - count`` label; runs are then plain aggregates.
     """
     seq = sequence_steps(
-        _seq_chunk(measured_sequence(results, studies)),
+        measured_sequence(results, studies),
         group=_SEQ_GROUP,
         order=_SEQ_ORDER,
-        chunk=["fecha_estudio", "_block"],
+        chunk=["fecha_estudio"],
         weights={"_n_fuera": is_out_of_range().cast("long")},
     )
     runs = (
@@ -221,7 +215,7 @@ def time_between_studies(results: DataFrame, studies: DataFrame) -> DataFrame:
     s = studies.select("id_estudio", "fecha_estudio").where(F.col("fecha_estudio").isNotNull())
     dates = (
         results.select("id_paciente", "id_estudio")
-        .join(broadcast_if_small(s, dimension_broadcast_rows()), "id_estudio")
+        .join(s, "id_estudio")
         .select("id_paciente", "fecha_estudio")
         .distinct()
     )
@@ -250,7 +244,7 @@ def top_biomarkers_out_of_range(results: DataFrame, biomarkers: DataFrame, k: in
         .agg(F.count(F.lit(1)).alias("n_fuera"))
     )
     named = counts.join(
-        broadcast_if_small(biomarkers.select("id_biomarcador", "nombre_biomarcador")), "id_biomarcador"
+        biomarkers.select("id_biomarcador", "nombre_biomarcador"), "id_biomarcador"
     )
     # The ranking runs over one row per biomarker, so a single ordered
     # partition is cheap; the limit is the report's purpose.

@@ -12,8 +12,8 @@ number of rounds stays small even when the graph's diameter is large.
 Every round is three joins and two grouped minimums, folded partially on
 the map side, so a patient with very many studies costs one partial row
 per task; the join on the label is skewed toward large groups, which
-adaptive execution splits. Labels are written to the checkpoint folder every few rounds to cut
-the lineage, which also makes the loop survive the loss of executors.
+adaptive execution splits. Labels are written to the checkpoint folder every round,
+which cuts the lineage and makes the loop survive the loss of executors.
 """
 
 from __future__ import annotations
@@ -23,16 +23,13 @@ from pyspark.sql import functions as F
 
 from labflow.session import materialize
 
-CHECKPOINT_EVERY = 3
-MAX_ROUNDS = 10_000
-
 
 def connected_patients(results: DataFrame) -> DataFrame:
     """``(id_paciente, grupo, tamano)`` for every patient present in the results."""
     edges = materialize(results.select("id_paciente", "id_estudio").distinct())
     labels = edges.select("id_paciente").distinct().withColumn("grupo", F.col("id_paciente"))
     labels = materialize(labels)
-    for round_no in range(1, MAX_ROUNDS + 1):
+    while True:
         study_labels = (
             edges.join(labels, "id_paciente").groupBy("id_estudio").agg(F.min("grupo").alias("_s"))
         )
@@ -51,12 +48,10 @@ def connected_patients(results: DataFrame) -> DataFrame:
             F.least(F.col("grupo"), F.coalesce(F.col("_jump"), F.col("grupo"))).alias("grupo"),
             (F.least(F.col("grupo"), F.coalesce(F.col("_jump"), F.col("grupo"))) < F.col("_old")).alias("_changed"),
         )
-        updated = materialize(updated) if round_no % CHECKPOINT_EVERY == 0 else updated.cache()
-        changed = updated.where("_changed").limit(1).count()
-        labels_next = updated.select("id_paciente", "grupo")
-        labels.unpersist()
-        labels = labels_next
-        if changed == 0:
+        updated = materialize(updated)
+        labels = updated.select("id_paciente", "grupo")
+        if updated.where("_changed").isEmpty():
             break
-    sizes = labels.groupBy("grupo").agg(F.count(F.lit(1)).alias("tamano"))
+    # Stored, so that no aggregate keeps adaptive execution from splitting a very large group.
+    sizes = materialize(labels.groupBy("grupo").agg(F.count(F.lit(1)).alias("tamano")))
     return labels.join(sizes, "grupo").select("id_paciente", "grupo", "tamano")

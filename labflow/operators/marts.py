@@ -9,10 +9,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from labflow.functions.status import default_condition, result_status
-from labflow.operators.joins import broadcast_if_small
 from labflow.operators.keys import assign_keys_above
 from labflow.operators.results import RESULT_COLUMNS, join_studies
-from labflow.operators.joins import dimension_broadcast_rows
 
 FACT_COLUMNS = [
     "id_hecho",
@@ -34,7 +32,7 @@ def result_facts(results: DataFrame, studies: DataFrame) -> DataFrame:
     """
     s = studies.select("id_estudio", "fecha_estudio")
     v = F.col("valor_resultado").cast("float")
-    return join_studies(results.select(*RESULT_COLUMNS), s, dimension_broadcast_rows()).select(
+    return join_studies(results.select(*RESULT_COLUMNS), s).select(
         F.col("id_resultado").alias("id_hecho"),
         "id_paciente",
         "id_estudio",
@@ -67,7 +65,7 @@ def biomarker_categories(biomarkers: DataFrame, links: DataFrame, categories: Da
     return (
         biomarkers.select("id_biomarcador", "nombre_biomarcador")
         .join(l, "id_biomarcador", "left")
-        .join(broadcast_if_small(c), "id_categoria", "left")
+        .join(c, "id_categoria", "left")
         .select("id_biomarcador", "nombre_biomarcador", "id_categoria", "nombre_categoria")
     )
 
@@ -108,7 +106,7 @@ def patient_recommendations(
     links: DataFrame | None = None,
 ) -> DataFrame:
     """One row per patient and recommendation serving one of the patient's conditions."""
-    recs = broadcast_if_small(recommendations.select("id_recomendacion", "id_condicion"))
+    recs = recommendations.select("id_recomendacion", "id_condicion")
     return patient_conditions(results, patients, links).join(recs, "id_condicion").select(
         "id_paciente", "id_recomendacion", "id_condicion"
     )

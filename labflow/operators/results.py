@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labflow.functions.status import MISSING, OUT_OF_RANGE, result_status
-from labflow.operators.joins import broadcast_if_small, checked_broadcast, dimension_broadcast_rows
 from labflow.schemas import TABLES
 from labflow.sources.tables import conform_columns
 
@@ -26,24 +25,19 @@ def distinct_results(results: DataFrame) -> DataFrame:
     return results.dropDuplicates(["id_resultado"])
 
 
-def join_studies(results: DataFrame, studies: DataFrame, max_broadcast_rows: int) -> DataFrame:
+def join_studies(results: DataFrame, studies: DataFrame) -> DataFrame:
     """Distinct results joined to ``studies`` on ``id_estudio``.
 
-    A small study table is broadcast and the results are de-duplicated on
-    their id. A large one is joined by shuffle; since copies of a result
-    share their study id, the results are then shuffled once on
-    ``id_estudio`` and de-duplicated inside that partitioning, so one
-    exchange serves both the de-duplication and the join. Studies hold a
+    Copies of a result share their study id, so the results are shuffled once
+    on ``id_estudio`` and de-duplicated inside that partitioning; a shuffled
+    join with the studies needs no further exchange of them. Studies hold a
     handful of results each, so no partition is hot. The same trick is not
     used for patients: a hot patient's partition would be de-duplicated in
     one task, and the aggregate between shuffle and join would keep adaptive
     execution from splitting it.
     """
-    s, small = checked_broadcast(studies, max_broadcast_rows)
-    if small:
-        return distinct_results(results).join(s, "id_estudio")
     local = results.repartition("id_estudio").dropDuplicates(["id_estudio", "id_resultado"])
-    return local.join(s, "id_estudio")
+    return local.join(studies, "id_estudio")
 
 
 def with_status(results: DataFrame, name: str = "estado") -> DataFrame:
@@ -101,15 +95,12 @@ def conform_results(
     results with ``motivo``, the first rule they fail. Inverted ranges,
     values on a bound and unusual magnitudes are kept.
 
-    Existence is tested with left joins against the key columns only. The
-    biomarker catalogue is broadcast after a row count; patients and
-    studies are broadcast only while small, otherwise joined by shuffle.
+    Existence is tested with left joins against the key columns only.
     """
     r = distinct_results(conform_columns(results, TABLES["resultado"]))
-    rows = dimension_broadcast_rows()
-    p = broadcast_if_small(patients.select("id_paciente").distinct().withColumn("_p", F.lit(True)), rows)
-    s = broadcast_if_small(studies.select("id_estudio").distinct().withColumn("_s", F.lit(True)), rows)
-    b = broadcast_if_small(biomarkers.select("id_biomarcador").distinct().withColumn("_b", F.lit(True)))
+    p = patients.select("id_paciente").distinct().withColumn("_p", F.lit(True))
+    s = studies.select("id_estudio").distinct().withColumn("_s", F.lit(True))
+    b = biomarkers.select("id_biomarcador").distinct().withColumn("_b", F.lit(True))
     flagged = (
         r.join(b, "id_biomarcador", "left")
         .join(s, "id_estudio", "left")

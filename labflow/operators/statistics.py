@@ -16,12 +16,8 @@ from labflow.operators.results import RESULT_COLUMNS, distinct_results
 
 # Sketch accuracy of the approximate percentiles: rank error below n / 10000.
 PERCENTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-# Groups whose estimate is below this are recounted exactly. The recount
-# only shuffles the (biomarker, patient) pairs of those small groups, so it
-# costs little, and it makes small counts exact rather than nearly so.
-EXACT_BELOW = 1000
+# Logarithm of the entries a distinct-count sketch keeps; counts up to that many are exact.
+DISTINCT_LOG_ENTRIES = 14
 
 
 def measured_values(results: DataFrame) -> DataFrame:
@@ -45,24 +41,13 @@ def biomarker_value_quantiles(results: DataFrame, probs=(0.05, 0.5, 0.95)) -> Da
 
 
 def distinct_patients_approx(results: DataFrame) -> DataFrame:
-    """Approximate number of distinct patients measured for each biomarker.
+    """Number of distinct patients measured for each biomarker, exact up to some 16,000.
 
-    A HyperLogLog sketch per biomarker, merged across tasks, gives the
-    estimate; biomarkers with a small estimate are recounted exactly.
+    One theta sketch per biomarker, merged across tasks; above that number its
+    standard error is below 1%.
     """
-    pairs = results.select("id_biomarcador", "id_paciente")
-    est = pairs.groupBy("id_biomarcador").agg(
-        F.approx_count_distinct("id_paciente", DISTINCT_RSD).alias("_est")
-    )
-    small = est.where(F.col("_est") < EXACT_BELOW).select("id_biomarcador")
-    exact = (
-        pairs.join(small, "id_biomarcador", "left_semi")
-        .groupBy("id_biomarcador")
-        .agg(F.count_distinct("id_paciente").alias("_exact"))
-    )
-    return est.join(exact, "id_biomarcador", "left").select(
-        "id_biomarcador", F.coalesce("_exact", "_est").alias("n_pacientes")
-    )
+    sketch = F.expr(f"theta_sketch_estimate(theta_sketch_agg(id_paciente, {DISTINCT_LOG_ENTRIES}))")
+    return results.groupBy("id_biomarcador").agg(sketch.alias("n_pacientes"))
 
 
 def outlier_values(results: DataFrame, k: float = 10.0) -> DataFrame:

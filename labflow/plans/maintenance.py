@@ -98,15 +98,17 @@ def start_current_tables(spark: SparkSession, results: DataFrame, current_path:
 def insert_results_into(spark: SparkSession, results_path: str, links_path: str, batch: DataFrame) -> None:
     """Append a batch of results and the links of its new rows only.
 
-    Ids already stored are skipped, so replaying a batch appends nothing.
+    Ids already stored are skipped, so replaying a batch appends nothing. The
+    links are written first: if the job stops before the results are stored,
+    a replay still finds them new and adds only what is missing.
     """
     stored = spark.read.parquet(results_path)
     links = spark.read.parquet(links_path)
     new_results, new_links = insert_results(stored, links, batch)
     new_results = materialize(new_results)
     new_links = materialize(new_links)
-    append_table(new_results.withColumn(BUCKET, result_bucket()), results_path, partition_by=[BUCKET])
     append_table(new_links.withColumn(BUCKET, result_bucket()), links_path, partition_by=[BUCKET])
+    append_table(new_results.withColumn(BUCKET, result_bucket()), results_path, partition_by=[BUCKET])
 
 
 def register_batch(

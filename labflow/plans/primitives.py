@@ -12,9 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labflow.operators import corrections
-from labflow.operators.joins import broadcast_if_small
 from labflow.operators.results import RESULT_COLUMNS, distinct_results
-from labflow.operators.joins import dimension_broadcast_rows
 from labflow.plans.corrections import CORRECT_RESULTS_ACCUMULATE_SQL
 from labflow.plans.ingest import CLASSIFIED_LINES_SQL
 from labflow.sources import csv_lines
@@ -34,12 +32,11 @@ def enrich_results(results: DataFrame, patients: DataFrame, studies: DataFrame,
     Stored rows are kept as they are, repeated deliveries included, as a
     plain join does.
     """
-    rows = dimension_broadcast_rows()
     return (
         results.select(*RESULT_COLUMNS)
-        .join(broadcast_if_small(biomarkers.select("id_biomarcador", "nombre_biomarcador", "unidad_medida")), "id_biomarcador")
-        .join(broadcast_if_small(studies.select("id_estudio", "tipo_estudio", "fecha_estudio"), rows), "id_estudio")
-        .join(broadcast_if_small(patients.select("id_paciente", "nombre", "apellido"), rows), "id_paciente")
+        .join(biomarkers.select("id_biomarcador", "nombre_biomarcador", "unidad_medida"), "id_biomarcador")
+        .join(studies.select("id_estudio", "tipo_estudio", "fecha_estudio"), "id_estudio")
+        .join(patients.select("id_paciente", "nombre", "apellido"), "id_paciente")
         .select(
             *RESULT_COLUMNS,
             "nombre",
@@ -63,7 +60,7 @@ def with_conditions(results: DataFrame, links: DataFrame, conditions: DataFrame)
     A result without links keeps one row with nulls; one with n links gives
     n rows.
     """
-    names = broadcast_if_small(conditions.select("id_condicion", "nombre_condicion"))
+    names = conditions.select("id_condicion", "nombre_condicion")
     return (
         results.join(links.select("id_resultado", "id_condicion"), "id_resultado", "left")
         .join(names, "id_condicion", "left")

@@ -254,7 +254,7 @@ CHECKED_TABLES: tuple[str, ...] = (
 )
 
 # Catalogue tables have a fixed, small number of rows whatever the data size;
-# the others grow with it. Joins broadcast only catalogues, after a row count.
+# the others grow with it.
 CATALOGUE_TABLES = frozenset(
     {
         "biomarcador",

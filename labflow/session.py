@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -66,11 +67,13 @@ def build_session(master: str | None = None, app_name: str = "labflow", **conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir`` as the cluster sets it. Only when the
-    session has none (a local run) is a fresh local folder created and set.
+    Taken from ``spark.checkpoint.dir`` as the cluster sets it. Only
+    where a local run has none is a fresh local folder created and set.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to storage that all executors share")
         root = tempfile.mkdtemp(prefix="labflow-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:

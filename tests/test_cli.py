@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import sf_dir
+from folders import sf_dir
 from labflow import __main__ as cli
 
 

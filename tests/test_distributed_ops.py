@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from folders import sf_dir
 from labflow.operators import graph, statistics
 from labflow.operators.keys import assign_keys_above, running_totals
 from labflow.operators.sequences import id_block, sequence_steps

@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from folders import sf_dir
 from frames import assert_same_rows, spark_rows
 from labflow.operators import corrections
 from labflow.operators.conditions import derive_conditions

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import sf_dir
+from folders import sf_dir
 from labflow.plans import analytics, corrections, ingest, integrity, marts, primitives, results, views
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF")

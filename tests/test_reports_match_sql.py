@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import sf_dir
+from folders import sf_dir
 from frames import assert_same_rows, duckdb_rows, spark_rows
 from labflow.plans import analytics, corrections, ingest, integrity, marts, primitives, registration, results, streams, views
 
@@ -147,9 +147,11 @@ SHUFFLE_CASES = [
 
 
 @pytest.mark.parametrize("module,name", SHUFFLE_CASES, ids=[n for _, n in SHUFFLE_CASES])
-def test_large_dimension_joins(spark, monkeypatch, module, name):
+def test_large_dimension_joins(spark, module, name):
     """With patients and studies too large to broadcast, the shuffle joins give the same rows."""
-    from labflow.operators import joins
-
-    monkeypatch.setattr(joins, "DIMENSION_BROADCAST_ROWS", 0)
-    _check(spark, module, name, "sf0.001")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        _check(spark, module, name, "sf0.001")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -20,7 +20,7 @@ def test_registration_creates_studies_results_and_links(spark):
     assert rows(reg.studies) == sorted(seed.STUDIES)
     got = [(r[0], r[1], r[2], r[3], float(r[4]), float(r[5]), float(r[6])) for r in rows(reg.results)]
     assert got == sorted(seed.RESULTS)
-    assert rows(reg.links) == [(1, 1), (3, 2), (4, 1)]
+    assert rows(reg.links) == seed.LINKS
     assert reg.rejections.count() == 0
 
 
@@ -33,9 +33,9 @@ def test_registration_continues_above_stored_ids(spark):
     assert rows(reg.results, "id_resultado") == [(101,), (102,), (103,), (104,)]
 
 
-def test_default_rule_links_low_glucose_to_condition_one(spark):
+def test_default_rule_links_low_and_high_results(spark):
     t = seed.seed_tables(spark)
-    assert rows(conditions.derive_conditions(t["resultado"])) == [(1, 1), (3, 2), (4, 1)]
+    assert rows(conditions.derive_conditions(t["resultado"])) == seed.LINKS
 
 
 def test_replaying_links_adds_nothing(spark):
@@ -50,13 +50,13 @@ def test_patient_history(spark):
         t["resultado"], t["paciente"], t["estudio"], t["biomarcador"], t["condicion"], as_of=seed.AS_OF
     )
     assert h.count() == 4
-    assert rows(h, "id_paciente", "edad") == [(1, 35), (1, 35), (2, 40), (2, 40)]
+    assert rows(h, "id_paciente", "edad") == [(1, 62), (1, 62), (2, 45), (2, 45)]
     one = views.patient_history(
         t["resultado"], t["paciente"], t["estudio"], t["biomarcador"], t["condicion"], as_of=seed.AS_OF, patient_id=1
     )
     assert rows(one, "id_resultado", "estado_resultado", "nombre_condicion") == [
-        (1, "Bajo", "Deficit Nutricional"),
-        (2, "Normal", None),
+        (3, "Bajo", "Carencia"),
+        (4, "Normal", None),
     ]
 
 
@@ -64,16 +64,16 @@ def test_condition_recommendations_drop_conditions_without_any(spark):
     t = seed.seed_tables(spark)
     v = views.condition_recommendations(t["condicion"], t["recomendacion"])
     assert v.count() == 3
-    assert "Hipoglucemia" not in [r[0] for r in v.collect()]
+    assert "En estudio" not in [r[0] for r in v.collect()]
 
 
 def test_out_of_range(spark):
     t = seed.seed_tables(spark)
     v = views.out_of_range(t["resultado"], t["paciente"], t["estudio"], t["biomarcador"])
     assert rows(v, "nombre", "valor_resultado", "Estado") == [
-        ("Ana", 40.0, "Bajo"),
-        ("Luis", 65.0, "Bajo"),
-        ("Luis", 110.0, "Alto"),
+        ("Noor", 3.0, "Bajo"),
+        ("Teo", 9.5, "Alto"),
+        ("Teo", 12.0, "Bajo"),
     ]
 
 
@@ -81,9 +81,9 @@ def test_patient_summary(spark):
     t = seed.seed_tables(spark)
     v = views.patient_summary(t["paciente"], t["resultado"])
     assert rows(v) == [
-        (1, "Ana Gomez", 1, 2, 1),
-        (2, "Luis Perez", 1, 2, 2),
-        (3, "Maria Lopez", 0, 0, 0),
+        (1, "Noor Vass", 1, 2, 1),
+        (2, "Teo Brandt", 1, 2, 2),
+        (3, "Iria Koval", 0, 0, 0),
     ]
 
 
@@ -96,21 +96,21 @@ def test_biomarker_conditions_keep_normal_results(spark):
 
 def test_unit_dimension_in_code_point_order(spark):
     t = seed.seed_tables(spark)
-    assert rows(marts.unit_dimension(t["biomarcador"])) == [(1, "mg/dL"), (2, "ng/mL"), (3, "ug/dL")]
+    assert rows(marts.unit_dimension(t["biomarcador"])) == [(1, "mg/dL"), (2, "mmol/L"), (3, "ng/mL")]
 
 
 def test_patient_recommendations(spark):
     t = seed.seed_tables(spark)
     v = marts.patient_recommendations(t["resultado"], t["paciente"], t["recomendacion"])
-    assert rows(v, "id_paciente", "id_recomendacion") == [(1, 1), (1, 3), (2, 1), (2, 2), (2, 3)]
+    assert rows(v, "id_paciente", "id_recomendacion") == [(1, 2), (1, 3), (2, 1), (2, 2), (2, 3)]
 
 
 def test_facts_distances(spark):
     t = seed.seed_tables(spark)
     v = marts.result_facts(t["resultado"], t["estudio"])
     got = rows(v, "id_hecho", "diferencia_min", "diferencia_max")
-    assert got == [(1, -20.0, -110.0), (2, 25.0, -5.0), (3, 90.0, 30.0), (4, -5.0, -35.0)]
-    assert rows(v, "fecha_estudio")[0] == (dt.date(2025, 10, 1),)
+    assert got == [(1, 7.0, 2.5), (2, -18.0, -288.0), (3, -0.5, -2.0), (4, 1.5, -3.0)]
+    assert rows(v, "fecha_estudio")[0] == (dt.date(2024, 3, 4),)
 
 
 def test_views_with_a_stored_link_table(spark):
@@ -121,7 +121,7 @@ def test_views_with_a_stored_link_table(spark):
         views.patient_history(*args, as_of=seed.AS_OF)
     )
     # A result with two stored links appears twice.
-    two = links.unionByName(spark.createDataFrame([(1, 2)], "id_resultado long, id_condicion long"))
+    two = links.unionByName(spark.createDataFrame([(1, 1)], "id_resultado long, id_condicion long"))
     hist = views.patient_history(*args, links=two, as_of=seed.AS_OF)
     assert hist.where("id_resultado = 1").count() == 2
     bc = views.biomarker_conditions(t["resultado"], t["biomarcador"], t["paciente"], t["condicion"], links=two)

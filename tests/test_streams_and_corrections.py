@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import seed
-from conftest import sf_dir
+from folders import sf_dir
 from frames import assert_same_rows, spark_rows
 from labflow.operators import corrections
 from labflow.operators.conditions import derive_conditions
@@ -32,11 +32,11 @@ def _change(spark, rows):
 
 
 CORRECTION_CASES = [
-    ([(1, 1, 45.0, None)], {1: {1}}, {1: {1}}),
-    ([(1, 1, 100.0, None)], {1: {1}}, {1: set()}),
-    ([(1, 1, 200.0, None)], {1: {1, 2}}, {1: {2}}),
-    ([(1, 2, 120.0, None), (2, 2, 95.0, None)], {2: {2}}, {2: set()}),
-    ([(1, 2, 95.0, 90.0)], {2: {2}}, {2: {2}}),
+    ([(1, 2, 15.0, None)], {2: {1}}, {2: {1}}),
+    ([(1, 2, 100.0, None)], {2: {1}}, {2: set()}),
+    ([(1, 2, 400.0, None)], {2: {1, 2}}, {2: {2}}),
+    ([(1, 4, 8.0, None), (2, 4, 5.0, None)], {4: {2}}, {4: set()}),
+    ([(1, 4, 4.0, 3.5)], {4: {2}}, {4: {2}}),
     ([(1, 99, 500.0, None)], {}, {}),
 ]
 
@@ -47,7 +47,7 @@ def test_correction_modes(spark, changes, accumulate, reconcile):
     ch = _change(spark, changes)
     acc = corrections.accumulated_links(results, ch).collect()
     rec = derive_conditions(corrections.current_results(results, ch)).collect()
-    base = {1: {1}, 3: {2}, 4: {1}}
+    base = {1: {2}, 2: {1}, 3: {1}}
 
     def table(rows):
         out = {}
@@ -68,11 +68,11 @@ def test_correction_modes(spark, changes, accumulate, reconcile):
 
 def test_latest_correction_wins_whatever_the_arrival_order(spark):
     results = seed.seed_tables(spark)["resultado"]
-    ch = _change(spark, [(5, 1, 50.0, None), (3, 1, 300.0, None)])
+    ch = _change(spark, [(5, 2, 20.0, None), (3, 2, 310.0, None)])
     ch = ch.withColumn("recibido_en", F.when(F.col("seq") == 5, F.to_timestamp(F.lit("2026-01-01"))).otherwise(
         F.to_timestamp(F.lit("2026-02-01"))))
     cur = {r["id_resultado"]: (r["valor_resultado"], r["ultimo_seq"]) for r in corrections.current_results(results, ch).collect()}
-    assert cur[1] == (50.0, 5)
+    assert cur[2] == (20.0, 5)
     hist = corrections.correction_history(results, ch).collect()[0]
     assert (hist["n_correcciones"], hist["n_tardias"], hist["estado_actual"]) == (2, 1, "Bajo")
 
