@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 
 def test_toxicity_of_documents_held_out(spark):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    labels = spark.read.parquet(table_path(folder, "labels")).where("toxic is not null").select("doc_id", "toxic")
-    rows = toxicity.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id").collect()
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    documents, labels = (spark.read.parquet(table_path(folder, n)) for n in ("documents", "labels"))
+    model = toxicity.fit_toxicity(documents, labels)
+    judged = labels.where("toxic is not null").where(toxicity.held_out(F.col("doc_id"))).select("doc_id", "toxic").distinct()
+    texts = documents.join(judged, "doc_id").repartition(8)
+    rows = texts.select("toxic", (model.score(F.col("text")) >= 0.5).cast("int").alias("predicted")).collect()
     toxic = [r.predicted for r in rows if r.toxic == 1]
     clean = [r.predicted for r in rows if r.toxic == 0]
     assert toxic and sum(toxic) >= 0.8 * len(toxic)
