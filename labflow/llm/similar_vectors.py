@@ -2,8 +2,8 @@
 
 Every tree starts from the vectors of one label and splits them again and
 again: by their projection on a random direction, at its median, until a node
-is small. Vectors near the median go to both sides, so near neighbours seldom
-part. All vectors of a leaf are compared in double precision; two vectors that
+is small. Vectors near the median go to both sides: at least those within the
+distance of a link, so near neighbours seldom part. All vectors of a leaf are compared in double precision; two vectors that
 miss each other in one tree meet in another.
 
 Equal vectors are one row with a count until the end. Medians come from
@@ -28,10 +28,10 @@ from labflow.sources.tables import table_path
 MIN_COSINE = 0.98
 TREES = 6
 LEAF_VECTORS = 1_000
-# Half the width of the overlap at a split, in standard deviations of the projection.
+# Half the width of the overlap at a split, in standard deviations of the projection; never below the distance of a link.
 OVERLAP = 0.15
-# A split that leaves more than this share on a side is no use; the node stays a leaf.
-MAX_SIDE = 0.9
+# Two sides with more than this share each hold as many pairs as the node itself, so it stays a leaf.
+MAX_SIDE = 0.7
 
 
 def _directions(level: int, width: int) -> np.ndarray:
@@ -70,8 +70,10 @@ def unit_vector(vectors: pa.Array) -> pa.Array:
     return pa.array(out, pa.binary())
 
 
-def forest_leaves(vectors: DataFrame) -> DataFrame:
+def forest_leaves(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """``(id, leaf)`` for vectors ``(id, label, unit)``: the leaves, over all trees, that hold each vector."""
+    # Distance of unit vectors that are just linked, and the standard deviation of the gap between their projections.
+    reach = float(np.sqrt(max(0.0, 2 * (1 - min_cosine))))
     trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
     nodes = vectors.select("id", "unit", "label", trees).withColumn("node", F.xxhash64("tree", "label", F.length("unit"))).drop("label")
     leaves, level = [], 0
@@ -84,7 +86,7 @@ def forest_leaves(vectors: DataFrame) -> DataFrame:
         splits = nodes.where("at is not null").groupBy("node").agg(
             F.percentile_approx("at", 0.5, 1000).alias("middle"), F.stddev("at").alias("spread")
         )
-        margin = OVERLAP * F.col("spread")
+        margin = F.greatest(OVERLAP * F.col("spread"), F.lit(reach))
         left, right = F.col("at") <= F.col("middle") + margin, F.col("at") >= F.col("middle") - margin
         sides = nodes.where("at is not null").join(splits, "node").select("id", "unit", "tree", "node", "size", left.alias("left"), right.alias("right"))
         most = F.greatest(F.sum(F.col("left").cast("long")), F.sum(F.col("right").cast("long")))
@@ -149,7 +151,7 @@ def similar_vectors(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> Da
     copies = stored(valid.groupBy("label", "digest").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "classes")
     firsts = valid.join(copies.select("id", "copies"), valid.vec_id == F.col("id")).dropDuplicates(["id"]).select("id", "label", "unit", "copies")
 
-    leaves = stored(forest_leaves(firsts.select("id", "label", "unit")).distinct(), "leaves")
+    leaves = stored(forest_leaves(firsts.select("id", "label", "unit"), min_cosine).distinct(), "leaves")
     own = leaves.groupBy("id").agg(F.collect_list("leaf").alias("leaves"))
     members = leaves.join(own, "id").select("leaf", "id", "leaves", F.lit(1).alias("weight"), F.lit(True).alias("asks"))
     grid = tiles(members, "leaf", "id", "weight", 2 * LEAF_VECTORS).join(firsts.select("id", "unit", "copies"), "id")

@@ -39,6 +39,17 @@ def test_similar_vectors_equal_all_pairs(spark, monkeypatch, leaf):
     assert all(r.kept == (r.component_id == i) for i, r in got.items())
 
 
+def test_links_inside_a_large_dense_group_are_all_counted(spark):
+    rng = np.random.default_rng(5)
+    centre = rng.standard_normal(64)
+    x = centre / np.linalg.norm(centre) + 0.0175 * rng.standard_normal((5000, 64))
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    found = similar_vectors.similar_vectors(frame).agg({"n_links": "sum"}).first()[0]
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = int((unit @ unit.T >= similar_vectors.MIN_COSINE).sum()) - len(x)
+    assert links > 1_000_000 and 0.999 * links <= found <= links
+
+
 def test_similar_vectors_of_an_empty_table(spark):
     frame = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert similar_vectors.similar_vectors(frame).count() == 0
