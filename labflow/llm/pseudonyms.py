@@ -3,6 +3,8 @@
 E-mail and IPv4 addresses, phone, card, bank account and social security
 numbers and birth-style dates are found by pattern and checked: card numbers by
 their check digit, account numbers by their remainder, dates by the calendar.
+Digits beside a card number, such as its expiry date, are told apart by the
+check digit.
 Each is then permuted within its format by a Feistel network with a secret
 key: a card number becomes another valid card number, a date another date.
 Equal values give equal pseudonyms in every document, so records stay linked,
@@ -37,6 +39,10 @@ PATTERN = re.compile(
     r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?![\d-])|(?<![\w+])\+\d{8,15}(?!\d))",
     re.ASCII,
 )
+_CARD = re.compile(r"\d(?:[ -]?\d){12,18}(?![\d-])", re.ASCII)
+# After other digits, a card number begins with a group of four or more.
+_CARD_START = re.compile(r"(?<= )\d{4}", re.ASCII)
+_GROUP_END = re.compile(r"\d(?!\d)", re.ASCII)
 # Every match holds one of these; texts and stretches without them are passed over.
 _TELLTALE = re.compile(r"[0-9@]")
 
@@ -162,6 +168,28 @@ REPLACE = {
 }
 
 
+def _card_among_digits(text: str, start: int, end: int, key: bytes) -> tuple[int, int, str] | None:
+    """Start, end and pseudonym of the first card number that begins in ``text[start:end]`` and is made of whole groups.
+
+    The longest one is preferred. A last group that goes on as an address or a
+    date is no part of it, unless nothing shorter fits.
+    """
+    for first in (start, *(m.start() for m in _CARD_START.finditer(text, start + 1, end))):
+        if not (digits := _CARD.match(text, first)):
+            continue
+        ends = [m.end() for m in _GROUP_END.finditer(text, first, digits.end())][::-1]
+        if _goes_on(text, digits.end()):
+            ends = ends[1:] + ends[:1]
+        for last in ends:
+            if _CARD.fullmatch(text, first, last) and (new := _card(text[first:last], key)):
+                return first, last, new
+    return None
+
+
+def _goes_on(text: str, end: int) -> bool:
+    return text[end : end + 1] in (".", "/") and text[end + 1 : end + 2].isdigit()
+
+
 def pseudonymised(text: str, key: bytes) -> tuple[str, list[str]]:
     """The text with pseudonyms in place of personal data, and the kinds replaced, in order."""
     kinds: list[str] = []
@@ -169,14 +197,25 @@ def pseudonymised(text: str, key: bytes) -> tuple[str, list[str]]:
         return text, kinds
     keys = {kind: hashlib.blake2b(kind.encode(), key=key, digest_size=32).digest() for kind in REPLACE}
 
-    def replace(match: re.Match) -> str:
-        new = REPLACE[match.lastgroup](match.group(), keys[match.lastgroup])
-        if new is None:
-            return match.group()
-        kinds.append(match.lastgroup)
-        return new
-
-    return PATTERN.sub(replace, text), kinds
+    parts, done, at = [], 0, 0
+    while match := PATTERN.search(text, at):
+        kind, (start, at) = match.lastgroup, match.span()
+        if kind == "card":
+            found = _card_among_digits(text, start, at, keys[kind])
+            if found is None:
+                # The last group may begin an address or a date.
+                if _goes_on(text, at) and " " in match.group():
+                    at = text.rindex(" ", start, at)
+                continue
+            start, at, new = found
+        else:
+            new = REPLACE[kind](match.group(), keys[kind])
+            if new is None:
+                continue
+        parts += text[done:start], new
+        done = at
+        kinds.append(kind)
+    return "".join([*parts, text[done:]]), kinds
 
 
 def with_pseudonyms(text: Column, key: str) -> Column:

@@ -72,6 +72,23 @@ def test_pseudonyms_keep_the_format_and_link_documents(kind):
     assert pseudonyms.pseudonymised(f"see {value}.", b"another key")[0] != new
 
 
+# Made-up surroundings of a published test number.
+@pytest.mark.parametrize("before,after,others", [
+    ("", " 12/27", []), ("", " 123", []), ("", " 12/27 123", []), ("", " 97.51.17.173", ["address"]), ("", " 7 05/12/2024", ["date"]), ("12 ", "", []), ("123 4567 ", "", []),
+])
+def test_card_numbers_are_found_beside_other_digits(before, after, others):
+    card = "4111 1111 1111 1111"
+    alone, _ = pseudonyms.pseudonymised(card, b"k")
+    new, kinds = pseudonyms.pseudonymised(f"{before}{card}{after}", b"k")
+    assert alone != card and new.startswith(before + alone) and kinds == ["card", *others]
+    assert (new == before + alone + after) == (not others)
+
+
+def test_an_address_after_digits_that_are_no_card_is_replaced():
+    new, kinds = pseudonyms.pseudonymised("4111 1111 1111 1112 97.51.17.173", b"k")
+    assert kinds == ["address"] and new.startswith("4111 1111 1111 1112 ") and not new.endswith("97.51.17.173")
+
+
 def test_pseudonyms_stay_valid():
     rng = random.Random(1)
     for _ in range(200):
