@@ -41,7 +41,7 @@ def text_features(text: str) -> list[float]:
     return [
         1.0,
         sum(map(text.count, "#$%&*|<>{}!")) / n * 10,
-        sum(map(str.isupper, text[:2000])) / min(n, 2000),
+        sum(map(str.isupper, text)) / n,
         ends / w, alone / w, repeats / w,
         1 - len(counts) / w ** 0.9,
         counts.most_common(1)[0][1] / w if words else 0.0,

@@ -55,6 +55,11 @@ def test_site_quality_learns_text_and_site(spark):
     assert len(got) == docs.count() and got[900].host == ""
 
 
+def test_capitals_count_wherever_they_stand_in_a_long_text():
+    calm, loud = "river bends " * 400, "BUY NOW " * 600
+    assert site_quality.text_features(calm + loud)[2] == site_quality.text_features(loud + calm)[2] == pytest.approx(3600 / 9600)
+
+
 def test_site_quality_without_labels_or_documents(spark):
     docs = spark.createDataFrame([(1, "a", "h", "p")], "doc_id long, text string, host string, path string")
     none = spark.createDataFrame([], "doc_id long, quality int")
