@@ -12,6 +12,10 @@ from labflow.llm.shared import stored
 from labflow.sources.tables import table_path
 
 
+# Documents that share this percentage of their shingles are near copies.
+NEAR_COPY_PERCENT = 80
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject."""
     model = toxicity.fit_toxicity(docs, spark.read.parquet(table_path(sf_dir, "labels")))
@@ -20,7 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return _without(docs, near_duplicates.near_duplicates(docs).where("not kept"), "near-copies")
+    return _without(docs, near_duplicates.near_duplicates(docs, percent=NEAR_COPY_PERCENT).where("not kept"), "near-copies")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

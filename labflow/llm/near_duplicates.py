@@ -5,7 +5,7 @@ for ``ROWS`` independent hash orders of ``BANDS`` buckets each, the smallest
 hash per bucket as a count of leading zeros and ten bits of mantissa. Band i
 joins bucket i of every order, so two documents meet in a band with
 probability J^6: at a similarity of 0.85 all 24 bands fail for about one pair
-in 100,000.
+in 100,000, at 0.80 for one in 1,500.
 
 1. Documents with equal sets form one class; only its smallest id goes on.
 2. In each band bucket, the member that shares most buckets with others leads.

@@ -19,6 +19,14 @@ def test_every_stage_works_on_what_the_one_before_kept(spark):
     assert left < spark.read.parquet(table_path(folder, "documents")).count()
 
 
+def test_near_copies_from_four_fifths_on_are_dropped(spark):
+    words = [f"w{i}" for i in range(400)]
+    # 356 of 436 shingles are shared, a similarity of 0.817.
+    changed = [w if i % 50 else f"other{i}" for i, w in enumerate(words, 5)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed)), (3, "another text")], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [1, 3]
+
+
 def test_stages_take_an_empty_table(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(table_path(folder, "documents")).limit(0)
