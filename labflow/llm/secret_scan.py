@@ -1,6 +1,7 @@
-"""Credentials in documents: long tokens judged by a random forest trained on labelled findings.
+"""Credentials in documents: suspicious words judged by a random forest trained on labelled findings.
 
-A candidate is a word of 16 or more characters with a digit. Most are
+A candidate is a word of 16 or more characters with a digit, or any word that
+a credential word announces, as in ``password = ...`` or ``pwd=...``. Most are
 harmless: card numbers, addresses, hashes, placeholders. The forest sees how
 long the value is, how often its characters change between small letters,
 capitals, digits and signs, how much of it is made of words in use elsewhere in
@@ -27,6 +28,10 @@ MIN_WORD_TEXTS = 3
 
 # Words that announce a credential, and parts of paths that hold examples.
 SECRET_WORDS = "pass|pwd|secret|token|api.?key|access.?key|credential|auth|private"
+# At the end of the words in front: a credential word, then at most signs or a verb.
+ANNOUNCED_BEFORE = rf"(?i)({SECRET_WORDS})[\w.-]*[^\p{{L}}\p{{N}}\s]*( ([^\p{{L}}\p{{N}}\s]+|is|was))?$"
+# A credential word with a value behind it.
+ANNOUNCED_INSIDE = rf"(?i)({SECRET_WORDS})[^=:>]*[=:>][^\p{{L}}\p{{N}}]*[\p{{L}}\p{{N}}]"
 EXAMPLE_PATHS = "test|example|sample|demo|mock|fixture|doc"
 
 FEATURES = [
@@ -36,21 +41,26 @@ FEATURES = [
 
 
 def candidates(documents: DataFrame) -> DataFrame:
-    """``(doc_id, position, path, before, value)`` for each long word with a digit in ``documents (doc_id, path, text)``.
+    """``(doc_id, position, path, before, value)`` for each suspicious word in ``documents (doc_id, path, text)``.
 
     ``position`` counts words from 0, ``before`` holds the two words in front
     and ``value`` is the word without quotes and other signs around it.
     """
     split = documents.select("doc_id", F.coalesce("path", F.lit("")).alias("path"), F.split("text", r"\s+").alias("words"))
     long_one = lambda w: (F.length(w) >= MIN_LENGTH) & w.rlike("[0-9]")
-    place = lambda w, i: F.when(long_one(w), i)
-    places = split.withColumn("places", F.array_compact(F.transform("words", place))).where(F.size("places") > 0)
+    announced = lambda w, before: w.rlike(r"[\p{L}\p{N}]") & (w.rlike(ANNOUNCED_INSIDE) | before.rlike(ANNOUNCED_BEFORE))
     word = lambda i: F.coalesce(F.try_element_at("words", F.greatest(i, F.lit(0)) + 1), F.lit(""))
     before = lambda i: F.concat_ws(" ", F.when(i > 1, word(i - 2)), F.when(i > 0, word(i - 1)))
+    # Every word beside the two in front of it, so that no step looks them up in the text again.
+    later = lambda n: F.concat(F.array(*[F.lit("")] * n), "words")
+    in_turn = F.arrays_zip(F.col("words").alias("word"), later(1).alias("last"), later(2).alias("second_last"))
+    place = lambda w, i: F.when(long_one(w["word"]) | announced(w["word"], F.concat_ws(" ", w["second_last"], w["last"])), i)
+    places = split.withColumn("places", F.array_compact(F.transform(in_turn, place))).where(F.size("places") > 0)
     found = F.transform("places", lambda i: F.struct(i.alias("position"), before(i).alias("before"), word(i).alias("word")))
     rows = places.select("doc_id", "path", F.explode(found).alias("f")).select("doc_id", "path", "f.*")
     value = F.regexp_replace("word", r"^[^\p{L}\p{N}/+]+|[^\p{L}\p{N}/+=]+$", "")
-    return rows.select("doc_id", "position", "path", "before", value.alias("value")).where(F.length("value") >= MIN_LENGTH)
+    kept = rows.withColumn("value", value).where((F.length("value") >= MIN_LENGTH) | announced(F.col("word"), F.col("before")))
+    return kept.select("doc_id", "position", "path", "before", "value")
 
 
 def _letter_runs(value: Column) -> Column:

@@ -87,6 +87,15 @@ def test_secret_scan_drops_false_alarms(spark):
     assert sum(r.secret == truth[r.value] for r in got) >= 95
 
 
+def test_short_credentials_are_candidates_where_they_are_announced(spark):
+    # Made-up credentials.
+    text = """password = "s3cr3t!pw" then pwd=hunter and <secret>swordfish</secret> or the password is opensesame in a token : x7 end"""
+    documents = spark.createDataFrame([(1, None, text)], "doc_id long, path string, text string")
+    got = {r.value for r in secret_scan.candidates(documents).collect()}
+    assert got >= {"s3cr3t!pw", "pwd=hunter", "secret>swordfish</secret", "opensesame", "x7"}
+    assert not got & {"", "=", "password", "then", "and", "in", "end"}
+
+
 def test_secret_scan_without_labels_keeps_all(spark):
     documents = spark.createDataFrame([(1, None, 'key = "0123456789abcdefXYZ";')], "doc_id long, path string, text string")
     none = spark.createDataFrame([], "path string, before string, value string, secret boolean")
