@@ -80,13 +80,32 @@ def test_secret_scan_drops_false_alarms(spark):
         docs.append((i, "src/app.py", f"river grain people stories {'token' if secret else 'the'} {value} end"))
         truth[value] = secret
     documents = spark.createDataFrame(docs + [(998, None, None), (999, None, "")], "doc_id long, path string, text string")
-    labelled = secret_scan.candidates(documents.where("doc_id % 3 > 0")).select("path", "before", "value")
+    labelled = secret_scan.candidates(documents.where("doc_id % 3 > 0")).select("path", "before", "value", "after")
     known = spark.createDataFrame(list(truth.items()), "value string, secret boolean")
     got = secret_scan.judged_findings(documents, labelled.join(known, "value")).where("doc_id % 3 = 0").collect()
     assert len(got) == 100
     assert sum(r.secret == truth[r.value] for r in got) >= 95
 
 
+def test_findings_of_known_formats_are_the_first_labels(spark):
+    # Made-up credentials, a published test card number and a reserved address.
+    key = "9233a8ecf7c5b09fe5949719b6b82bc439e9329b"
+    token = "ghp_16C7e42F292c6912E7710c838347Ae178B4a"
+    known = {key: True, key.upper(): True, token: True, "4111111111111111": False, "jo.doe7@mail.example.com": False}
+    unknown = ["zzz_16C7e42F292c6912E7710c838347Ae178B4a", "4111111111111112"]
+    text = " ".join(f'token = "{v}"' for v in [*known, *unknown])
+    # Repeated rows, columns named like the scan's own, and a very long text.
+    rows = [(1, "src", text, "a", True)] * 2 + [(2, "src", "word " * 200_000 + text, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, path string, text string, value string, secret boolean")
+    found = secret_scan.candidates(docs)
+    got = {r.value: r.secret for r in secret_scan.known_findings(found).collect()}
+    made_up = {"password=token_token_1234": False, "token": False, key[:10]: True, key[:10].upper(): True, token[:10]: True}
+    assert got == known | made_up
+    judged = secret_scan.judged_findings(docs).collect()
+    assert len(judged) == 3 * (len(known) + len(unknown))
+    assert {r.value for r in judged if r.secret} >= {v for v, secret in known.items() if secret}
+
+
 def test_short_credentials_are_candidates_where_they_are_announced(spark):
     # Made-up credentials.
     text = """password = "s3cr3t!pw" then pwd=hunter and <secret>swordfish</secret> or the password is opensesame in a token : x7 end"""
@@ -98,7 +117,7 @@ def test_short_credentials_are_candidates_where_they_are_announced(spark):
 
 def test_secret_scan_without_labels_keeps_all(spark):
     documents = spark.createDataFrame([(1, None, 'key = "0123456789abcdefXYZ";')], "doc_id long, path string, text string")
-    none = spark.createDataFrame([], "path string, before string, value string, secret boolean")
+    none = spark.createDataFrame([], "path string, before string, value string, after string, secret boolean")
     row = secret_scan.judged_findings(documents, none).first()
     assert (row.value, row.before, row.position, row.score, row.secret) == ("0123456789abcdefXYZ", "key =", 2, None, True)
     assert secret_scan.judged_findings(documents.limit(0), none).count() == 0
