@@ -32,13 +32,30 @@ def test_similar_vectors_equal_all_pairs(spark, monkeypatch, leaf):
         count[b] += 1
     found = sum(r.n_links for r in got.values()) / 2
     assert len(links) > 300 and len(got) == len(rows)
-    assert all(r.n_links <= count[i] for i, r in got.items())
-    assert found >= 0.98 * len(links)
-    if leaf == similar_vectors.TREES or leaf > len(rows):
-        assert {i: r.component_id for i, r in got.items()} == brute_force.components(got, links)
+    assert {i: r.n_links for i, r in got.items()} == count
+    assert {i: r.component_id for i, r in got.items()} == brute_force.components(got, links)
     assert all(r.kept == (r.component_id == i) for i, r in got.items())
 
 
+def test_a_forest_that_splits_keeps_nearly_all_links(monkeypatch):
+    monkeypatch.setattr(similar_vectors, "LEAF_VECTORS", 1_000)
+    rng = np.random.default_rng(6)
+    centres = rng.standard_normal((8_000, 64))
+    x = np.repeat(centres, 2, axis=0) + 0.14 * rng.standard_normal((16_000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    linked = (x[::2] * x[1::2]).sum(1) >= similar_vectors.MIN_COSINE
+    together, largest = np.zeros(8_000, bool), 0
+    for tree in range(similar_vectors.TREES):
+        rows, leaves = similar_vectors.Tree(tree, x[:4_000], len(x), 0.2).leaves(x)
+        own = [set() for _ in x]
+        for row, leaf in zip(rows, leaves):
+            own[row].add(leaf)
+        together |= [bool(a & b) for a, b in zip(own[::2], own[1::2])]
+        largest = max(largest, np.bincount(leaves).max())
+    assert linked.sum() > 2_000 and largest < 2_500
+    assert together[linked].mean() >= 0.9995
+
+
 def test_links_inside_a_large_dense_group_are_all_counted(spark):
     rng = np.random.default_rng(5)
     centre = rng.standard_normal(64)
