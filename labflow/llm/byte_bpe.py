@@ -1,8 +1,8 @@
 """Byte-level BPE: texts to token ids and back, with a rank file as tiktoken reads it.
 
 Each match of the split pattern is encoded on its own. Its bytes become a
-Latin-1 string, in which one Aho-Corasick pass finds the longest token at
-every position. The encoder takes the longest token that may follow the last
+Latin-1 string, so that pyahocorasick's trie of all tokens can find the longest
+one at any position. The encoder takes the longest token that may follow the last
 one, tries shorter ones if none fits, and steps back where nothing continues;
 a position found to be a dead end is never tried again, so the work is linear
 in the text. Two tokens may be neighbours exactly if merging their joined
@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +30,9 @@ from labflow.sources.tables import table_path
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # How the vocabulary's texts are split before merging; part of its definition.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Encoded words and checked pairs kept per Python worker; beyond it they start anew.
-MEMO_ENTRIES = 150_000
+# Encoded words that a Python worker keeps for sure, and checked pairs of tokens that it keeps at most.
+MEMO_WORDS = 250_000
+MEMO_PAIRS = 600_000
 
 
 def read_ranks(path: str) -> dict[str, int]:
@@ -53,13 +55,16 @@ class Encoder(dict):
         self.ranks = ranks
         self.token = {rank: token for token, rank in ranks.items()}
         self.start = max(ranks.values()) + 1
-        self.neighbours: dict[int, bool] = {}
+        self.earlier: dict[str, bytes] = {}
+        # Per token, whether it may follow the tokens that it was checked with.
+        self.follows: dict[int, dict[int, bool]] = {}
+        self.checked = 0
         self.edges: dict[int, tuple[list[tuple[str, float]], list[tuple[str, float]]] | None] = {}
-        self.matches = ahocorasick.Automaton()
-        for token, rank in ranks.items():
-            prefixes = (token[:end] for end in range(len(token), 0, -1))
-            self.matches.add_word(token, (len(token), [(ranks[p], len(p)) for p in prefixes if p in ranks]))
-        self.matches.make_automaton()
+        self.longest = max(map(len, ranks))
+        self.choices: dict[str, list[tuple[int, int, dict[int, bool]]]] = {}
+        self.trie = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for token in ranks:
+            self.trie.add_word(token)
 
     def edges_of(self, token: int) -> tuple[list[tuple[str, float]], list[tuple[str, float]]] | None:
         """First and last parts of a token while it is merged; None if merging its bytes doesn't give it."""
@@ -86,32 +91,46 @@ class Encoder(dict):
         merges the left one comes first.
         """
         own = self.edges_of(token)
-        fits = own is not None and (last == self.start or not any(
-            (rank := self.ranks.get(x + y, math.inf)) < until_x and rank <= until_y and rank < math.inf
-            for x, until_x in self.edges_of(last)[1]
-            for y, until_y in own[0]
-        ))
-        self.neighbours[last * self.start + token] = fits
+        fits = own is not None and (last == self.start or not self.merges(self.edges_of(last)[1], own[0]))
+        self.follows[token][last] = fits
+        self.checked += 1
         return fits
 
+    def merges(self, last: list[tuple[str, float]], first: list[tuple[str, float]]) -> bool:
+        rank_of = self.ranks.get
+        for x, until_x in last:
+            for y, until_y in first:
+                rank = rank_of(x + y)
+                if rank is not None and rank < until_x and rank <= until_y:
+                    return True
+        return False
+
     def __missing__(self, word: str) -> bytes:
-        latin = word if word.isascii() else word.encode().decode("latin-1")
-        ids = [self.ranks[latin]] if latin in self.ranks else self.encoded(latin)
-        self[word] = packed = array("i", ids).tobytes()
+        packed = self.earlier.get(word)
+        if packed is None:
+            latin = word if word.isascii() else word.encode().decode("latin-1")
+            ids = [self.ranks[latin]] if latin in self.ranks else self.encoded(latin)
+            packed = array("i", ids).tobytes()
+        self[word] = packed
         return packed
 
+    def tokens_in(self, prefix: str) -> list[tuple[int, int, dict[int, bool]]]:
+        """Tokens that ``prefix``, a path of the trie, begins with, longest first, with their lengths and checked pairs."""
+        starts = (prefix[:end] for end in range(len(prefix), 0, -1))
+        tokens = [(self.ranks[p], len(p)) for p in starts if p in self.ranks]
+        self.choices[prefix] = found = [(token, length, self.follows.setdefault(token, {})) for token, length in tokens]
+        return found
+
     def encoded(self, word: str) -> list[int]:
-        known, start = self.neighbours, self.start
-        # At each position the longest token there and all shorter ones, with their lengths.
-        choices: list[list[tuple[int, int]]] = [[]] * (len(word) + 1)
-        for end, (length, tokens) in self.matches.iter(word):
-            choices[end + 1 - length] = tokens
+        choices, longest, reach = self.choices, self.longest, self.trie.longest_prefix
         dead_ends: set[int] = set()
         out: list[int] = []
-        at, last = 0, start
-        while at < len(word):
-            for token, length in choices[at]:
-                fits = known.get(last * start + token)
+        at, last, size = 0, self.start, len(word)
+        while at < size:
+            rest = word[at : at + longest]
+            prefix = rest[: reach(rest)]
+            for token, length, follows in choices.get(prefix) or self.tokens_in(prefix):
+                fits = follows.get(last)
                 if fits is None:
                     fits = self.fits(last, token)
                 if fits and at + length not in dead_ends:
@@ -124,14 +143,16 @@ class Encoder(dict):
                     raise ValueError("the vocabulary lacks a single byte of this text")
                 dead_ends.add(at)
                 at -= len(self.token[out.pop()])
-                last = out[-1] if out else start
+                last = out[-1] if out else self.start
         return out
 
     def trim(self) -> None:
-        if len(self) > MEMO_ENTRIES:
+        """Forgets words that weren't used since the memo was last full, and all checked pairs when there are too many."""
+        if len(self) > MEMO_WORDS:
+            self.earlier = dict(self)
             self.clear()
-        if len(self.neighbours) > MEMO_ENTRIES:
-            self.neighbours.clear()
+        if self.checked > MEMO_PAIRS:
+            self.follows, self.choices, self.checked = {}, {}, 0
 
 
 def encode(text: Column, ranks: dict[str, int], pattern: str = SPLIT_PATTERN) -> Column:
@@ -158,14 +179,19 @@ def encode(text: Column, ranks: dict[str, int], pattern: str = SPLIT_PATTERN) ->
 
 def decode(tokens: Column, ranks: dict[str, int]) -> Column:
     """The bytes that a list of token ids stands for. A null list gives null."""
+    known = {rank: token.encode("latin-1") for token, rank in ranks.items()}
+    table = pa.array([known.get(i) for i in range(max(known) + 1)], pa.binary())
 
     @F.arrow_udf("binary")
-    def texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = {rank: t.encode("latin-1") for t, rank in ranks.items()}
-        for column in columns:
-            flat, ends = column.values.to_numpy(), column.offsets.to_numpy()
-            rows = [b"".join(map(token.__getitem__, flat[a:b].tolist())) for a, b in zip(ends, ends[1:])]
-            yield pa.array(rows, pa.binary(), mask=column.is_null().to_numpy(zero_copy_only=False))
+    def texts(column: pa.Array) -> pa.Array:
+        ends = column.offsets.to_numpy()
+        # The tokens lie one behind the other, so every text is a stretch of their bytes.
+        _, places, joined = table.take(column.values[ends[0] : ends[-1]]).buffers()
+        if joined is None:
+            places, joined = bytes(4), pa.py_buffer(b"")
+        bounds = np.frombuffer(places, np.int32)[ends - ends[0]]
+        whole = pa.BinaryArray.from_buffers(pa.binary(), len(column), [None, pa.py_buffer(bounds), joined])
+        return pc.if_else(column.is_valid(), whole, None)
 
     return texts(tokens)
 
