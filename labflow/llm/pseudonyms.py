@@ -16,7 +16,9 @@ from __future__ import annotations
 import datetime
 import hashlib
 import math
+import os
 import re
+import secrets
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -32,17 +34,22 @@ FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099,
 PATTERN = re.compile(
     r"(?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
     r"|(?P<account>\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b)"
-    r"|(?P<date>(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\d/-]|\.\d))"
+    r"|(?P<date>(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})(?![\d/-]|\.\d))"
     r"|(?P<address>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))"
     r"|(?P<social>(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-]))"
     r"|(?P<card>(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-]))"
-    r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?![\d-])|(?<![\w+])\+\d{8,15}(?!\d))",
+    r"|(?P<phone>(?<![\w+])(?:\+\d(?:[ .-]?\(?\d\)?){7,14}(?![\d-])|(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?![\d-])"
+    r"|0\d(?: \d\d){4}(?! ?\d)|0\d{2,4}[ /-]\d{5,8}(?![\d-])))",
     re.ASCII,
 )
 _CARD = re.compile(r"\d(?:[ -]?\d){12,18}(?![\d-])", re.ASCII)
 # After other digits, a card number begins with a group of four or more.
 _CARD_START = re.compile(r"(?<= )\d{4}", re.ASCII)
 _GROUP_END = re.compile(r"\d(?!\d)", re.ASCII)
+# Country codes of one and two digits; all others have three.
+_COUNTRY = re.compile(
+    r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
+)
 # Every match holds one of these; texts and stretches without them are passed over.
 _TELLTALE = re.compile(r"[0-9@]")
 
@@ -123,13 +130,17 @@ def _number(text: str, key: bytes) -> str:
 
 
 def _phone(text: str, key: bytes) -> str:
-    """The country code stays, and no part begins with 0 or 1 that did not before."""
-    country = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d\d|", text).group()
-    rest = text[len(country):]
-    digits = re.sub(r"\D", "", rest)
+    """The country code stays, and the number after it begins with 0 or 1 only if it did before.
+
+    A number gets the same pseudonym however its digits are grouped.
+    """
+    digits = re.sub(r"\D", "", text)
+    country = _COUNTRY.match(digits).group() if text[0] == "+" else ""
+    digits = digits[len(country):]
     dials = digits[0] >= "2"
     valid = lambda v: (v >= 2 * 10 ** (len(digits) - 1)) == dials
-    return country + _fill(rest, str(permuted(int(digits), 10 ** len(digits), key, valid)).zfill(len(digits)), str.isdigit)
+    new = str(permuted(int(digits), 10 ** len(digits), key, valid)).zfill(len(digits))
+    return _fill(text, country + new, str.isdigit)
 
 
 def _address(text: str, key: bytes) -> str | None:
@@ -141,7 +152,8 @@ def _address(text: str, key: bytes) -> str | None:
 
 
 def _date(text: str, key: bytes) -> str | None:
-    form = "%Y-%m-%d" if text[4] == "-" else f"%d{text[2]}%m{text[5]}%Y"
+    sign = re.search(r"\D", text).group()
+    form = "%Y-%m-%d" if sign == "-" else f"%d{sign}%m{sign}%Y"
     for form in (form, form.replace("%d", "%_").replace("%m", "%d").replace("%_", "%m")):
         try:
             day = datetime.datetime.strptime(text, form).toordinal()
@@ -236,8 +248,18 @@ def with_pseudonyms(text: Column, key: str) -> Column:
     return replaced(text.cast("string"))
 
 
-def pseudonymised_documents(spark: SparkSession, sf_dir: str, key: str = "example key, replace in production") -> DataFrame:
+def secret_key() -> str:
+    """The secret in the environment variable PSEUDONYM_KEY, or a random one.
+
+    A random one serves for one run alone: nobody can undo its pseudonyms, but
+    those of two runs have nothing in common.
+    """
+    return os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
+
+
+def pseudonymised_documents(spark: SparkSession, sf_dir: str, key: str | None = None) -> DataFrame:
     """Every document with its personal data replaced by linked pseudonyms, and what was replaced."""
+    key = key or secret_key()
     documents = spark.read.parquet(table_path(sf_dir, "documents"))
     done = documents.select("doc_id", with_pseudonyms(F.col("text"), key).alias("new"))
     return done.select("doc_id", "new.text", F.size("new.kinds").cast("long").alias("n_replaced"), F.array_distinct("new.kinds").alias("kinds"))

@@ -33,3 +33,13 @@ def test_stages_take_an_empty_table(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, folder)
     assert docs.count() == 0
+
+
+def test_stages_keep_other_columns_and_one_of_repeated_rows(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    # Columns named like those that stages might add; repeated rows, and copies without an id.
+    rows = [(1, "one text", 8, "a", 1), (1, "one text", 8, "a", 1), (None, "other", 5, "b", 2), (None, "other", 5, "b", 2), (3, None, None, "c", 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, _score string, _new int")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.stored(stage(spark, docs, folder), name)
+    assert sorted(map(tuple, docs.collect()), key=lambda r: r[4]) == [rows[0], rows[2], rows[4]]

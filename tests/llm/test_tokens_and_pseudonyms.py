@@ -104,3 +104,26 @@ def test_numbers_that_fail_their_check_and_odd_texts_stay(spark):
     rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", pseudonyms.with_pseudonyms(F.col("text"), "k").alias("new")).collect()
     assert [r.new.text for r in rows] == texts
     assert all(r.new.kinds == [] for r in rows)
+
+
+def test_a_phone_number_is_linked_however_it_is_written():
+    # Made-up numbers and dates.
+    new = lambda text: pseudonyms.pseudonymised(text, b"key")[0]
+    digits = lambda text: "".join(c for c in new(text) if c.isdigit())
+    same = ["+1 555-010-9999", "+15550109999", "+1 (555) 010-9999", "+1.555.010.9999"]
+    assert len({digits(text) for text in same}) == 1 and digits(same[0])[0] == "1"
+    assert digits("+49 30 1234567") == digits("+49301234567") != "49301234567"
+    for text in ["0171 1234567", "01 23 45 67 89", "030/1234567", "3/4/1985", "5.6.1990", "+351 21 123 4567"]:
+        assert new(f"am {text} um") != f"am {text} um"
+    for text in ["1 000 000", "12 34 56 78", "3.14", "1/2", "2024", "v1.2.3", "10.5 kg", "0 1 2 3 4 5 6 7 8 9", "page 100 200"]:
+        assert new(text) == text
+
+
+def test_pseudonyms_of_odd_tables(spark):
+    # A made-up address in a very long text, repeated rows and a column with a name of the result.
+    text = "word " * 100_000 + "jo@mail.example"
+    docs = spark.createDataFrame([(1, text, "x"), (1, text, "x"), (2, "", None), (3, None, None)], "doc_id long, text string, kinds string")
+    done = docs.select("doc_id", "kinds", pseudonyms.with_pseudonyms(F.col("text"), "key").alias("new"))
+    rows = done.select("doc_id", "new.text", "new.kinds").collect()
+    assert sorted((r.doc_id, len(r.text or ""), len(r.kinds)) for r in rows) == [(1, len(text), 1), (1, len(text), 1), (2, 0, 0), (3, 0, 0)]
+    assert len({r.text for r in rows if r.doc_id == 1}) == 1 and done.limit(0).count() == 0
