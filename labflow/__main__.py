@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from labflow.plans import (
     analytics,
     corrections,
+    database,
     ingest,
     integrity,
     marts,
@@ -39,6 +40,7 @@ REPORT_MODULES = (
     ingest,
     registration,
     corrections,
+    database,
     marts,
     analytics,
     streams,

@@ -44,6 +44,11 @@ def result_facts(results: DataFrame, studies: DataFrame) -> DataFrame:
     )
 
 
+def recommendation_category_names(links: DataFrame) -> DataFrame:
+    """The categories that recommendations are linked to; their names are not delivered, so they are null."""
+    return links.select("id_categoria_reco").distinct().withColumn("nombre_categoria", F.lit(None).cast("string"))
+
+
 def unit_dimension(biomarkers: DataFrame) -> DataFrame:
     """The distinct stored units, numbered 1, 2, ... in code-point order of the text."""
     units = biomarkers.select(F.col("unidad_medida").alias("nombre_unidad")).where(

@@ -41,7 +41,8 @@ def assign_keys_to_requests(spark: SparkSession, path: str) -> DataFrame:
 
 _REQUESTS = "(SELECT DISTINCT ON (request_id) * FROM solicitud_estudio)"
 
-_VALIDATED = f"""
+# The distinct requests as ``v``, each with the first rule it breaks.
+VALIDATED_REQUESTS = f"""
 WITH req AS {_REQUESTS},
 m AS (SELECT request_id, generate_subscripts(mediciones, 1) AS pos, unnest(mediciones) AS med FROM req),
 v AS (
@@ -59,13 +60,13 @@ v AS (
   FROM req r
 )"""
 
-REQUEST_REJECTIONS_SQL = f"""{_VALIDATED}
+REQUEST_REJECTIONS_SQL = f"""{VALIDATED_REQUESTS}
 SELECT request_id, motivo FROM v WHERE motivo IS NOT NULL
 """
 
 _MEASUREMENT_STATUS = STATUS_CASE
 
-REGISTER_STUDIES_SQL = f"""{_VALIDATED},
+REGISTER_STUDIES_SQL = f"""{VALIDATED_REQUESTS},
 acc AS (
   SELECT *, COALESCE((SELECT max(id_estudio) FROM estudio), 0)
             + row_number() OVER (ORDER BY request_id) AS id_estudio

@@ -55,6 +55,10 @@ class LabTables:
         self.base = base
         self._cache: dict[str, DataFrame] = dict(overrides or {})
 
+    def __contains__(self, name: str) -> bool:
+        """Whether ``name`` was given or read already."""
+        return name in self._cache
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLES:
             raise AttributeError(name)

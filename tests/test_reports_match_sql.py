@@ -6,7 +6,7 @@ import pytest
 
 from folders import sf_dir
 from frames import assert_same_rows, duckdb_rows, spark_rows
-from labflow.plans import analytics, corrections, ingest, integrity, marts, primitives, registration, results, streams, views
+from labflow.plans import analytics, corrections, database, ingest, integrity, marts, primitives, registration, results, streams, views
 
 CASES = [
     (views, "patient_history"),
@@ -51,6 +51,8 @@ CASES = [
     (corrections, "correction_history"),
     (corrections, "results_as_of_arrival"),
     (corrections, "study_audit_log"),
+    (database, "publish_database"),
+    (database, "correction_batches"),
     (marts, "result_facts"),
     (marts, "refresh_result_facts"),
     (marts, "unit_dimension"),
