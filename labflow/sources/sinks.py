@@ -73,10 +73,3 @@ def read_batches(
     if before is not None:
         df = df.where(F.col(BATCH_COLUMN) < F.lit(int(before)))
     return df
-
-
-def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)

@@ -2,30 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from labflow.functions.status import default_condition, result_status
-from labflow.operators.conditions import LINK_COLUMNS, add_links, derive_conditions
-from labflow.operators.corrections import VALUE_COLUMNS, latest_corrections
+from labflow.operators.corrections import accumulated_links, current_results
 from labflow.schemas import TABLES
-from labflow.session import materialize
-from labflow.sources.sinks import BATCH_COLUMN, read_batches, read_table_or_empty, write_batch, write_table
+from labflow.sources.sinks import BATCH_COLUMN, read_batches, write_batch
 from labflow.sources.tables import conform_columns, read_table
 from labflow.streaming.common import start
 
 CHANGES_SCHEMA = TABLES["cambio_resultado"].schema
-LINKS_SCHEMA = TABLES["resultado_condicion"].schema
-# The latest-correction table is split into this many buckets of result ids;
-# a micro-batch rewrites only the buckets its corrections fall in.
-LATEST_BUCKETS = 64
-LATEST_SCHEMA = T.StructType(
-    [T.StructField("id_resultado", T.LongType())]
-    + [f for f in TABLES["resultado"].schema.fields if f.name in VALUE_COLUMNS]
-    + [T.StructField("ultimo_seq", T.LongType()), T.StructField("_bucket", T.IntegerType())]
-)
 HOURLY_SCHEMA = T.StructType(
     [
         T.StructField("hora", T.TimestampType()),
@@ -35,10 +25,6 @@ HOURLY_SCHEMA = T.StructType(
 )
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("id_resultado"), F.lit(LATEST_BUCKETS)).cast("int")
-
-
 def first_deliveries(stream: DataFrame) -> DataFrame:
     """Arriving corrections, each ``seq`` passed on once however often it is redelivered.
 
@@ -50,73 +36,30 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
 
 
 class CorrectionsWriter:
-    """Applies corrections: logs them, accumulates links and keeps the latest values.
+    """Keeps every correction that arrives and merges them when results or links are read.
 
-    ``seed`` writes the links of the stored results as the starting link
-    table. The latest-correction table is upserted bucket by bucket: a
-    batch rewrites only the buckets its results fall in, and taking the
-    maximum seq is idempotent, so a replayed batch leaves it unchanged.
+    A micro-batch writes only its own rows, whatever is stored already. Unknown
+    results and superseded corrections are told apart in the merge, so arrival
+    order and replays don't matter.
     """
 
     def __init__(self, out: str, tables_path: str):
-        self.out = out
         self.tables_path = tables_path
         self.log_path = f"{out}/cambio_resultado"
-        self.links_path = f"{out}/resultado_condicion"
-        self.latest_path = f"{out}/ultima_correccion"
-
-    def seed(self, spark: SparkSession) -> None:
-        results = read_table(spark, self.tables_path, "resultado")
-        write_batch(derive_conditions(results), self.links_path, -1)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        stored_ids = read_table(spark, self.tables_path, "resultado").select("id_resultado").distinct()
-        new = batch.persist()
-        known = new.join(stored_ids, "id_resultado", "left_semi")
-        write_batch(new, self.log_path, batch_id)
-
-        proposed = known.select(
-            "id_resultado", default_condition(result_status()).alias("id_condicion")
-        ).where(F.col("id_condicion").isNotNull())
-        existing_links = read_batches(spark, self.links_path, LINKS_SCHEMA, before=batch_id)
-        write_batch(add_links(existing_links, proposed), self.links_path, batch_id)
-
-        self._upsert_latest(spark, known)
-        new.unpersist()
-
-    def _upsert_latest(self, spark: SparkSession, known: DataFrame) -> None:
-        current = read_table_or_empty(spark, self.latest_path, LATEST_SCHEMA)
-        incoming = latest_corrections(known).withColumn("_bucket", _bucket())
-        # One row per touched bucket: bounded by LATEST_BUCKETS.
-        touched = F.broadcast(incoming.select("_bucket").distinct())
-        in_touched = current.join(touched, "_bucket", "left_semi")
-        candidates = in_touched.select(*LATEST_SCHEMA.fieldNames()).unionByName(
-            incoming.select(*LATEST_SCHEMA.fieldNames())
-        )
-        merged = candidates.groupBy("id_resultado").agg(
-            F.max(F.struct("ultimo_seq", *VALUE_COLUMNS, "_bucket")).alias("_c")
-        ).select("id_resultado", *[F.col(f"_c.{c}").alias(c) for c in VALUE_COLUMNS], "_c.ultimo_seq", "_c._bucket")
-        # The new bucket contents are written to the checkpoint folder before
-        # they replace the buckets they were read from.
-        write_table(materialize(merged), self.latest_path, partition_by=["_bucket"])
+        write_batch(batch, self.log_path, batch_id)
+
+    def _merged(self, spark: SparkSession, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        return merge(read_table(spark, self.tables_path, "resultado"), read_batches(spark, self.log_path, CHANGES_SCHEMA))
 
     def links(self, spark: SparkSession) -> DataFrame:
-        return read_batches(spark, self.links_path, LINKS_SCHEMA).select(*LINK_COLUMNS).distinct()
+        """The links of the stored values and of every correction so far."""
+        return self._merged(spark, accumulated_links)
 
     def current_results(self, spark: SparkSession) -> DataFrame:
         """Stored results with their latest streamed correction applied."""
-        stored = read_table(spark, self.tables_path, "resultado").dropDuplicates(["id_resultado"])
-        latest = read_table_or_empty(spark, self.latest_path, LATEST_SCHEMA).select(
-            "id_resultado", *[F.col(c).alias(f"_n_{c}") for c in VALUE_COLUMNS], "ultimo_seq"
-        )
-        joined = stored.join(latest, "id_resultado", "left")
-        hit = F.col("ultimo_seq").isNotNull()
-        return joined.select(
-            "id_resultado",
-            *[F.when(hit, F.col(f"_n_{c}")).otherwise(F.col(c)).alias(c) for c in VALUE_COLUMNS],
-            "ultimo_seq",
-        )
+        return self._merged(spark, current_results)
 
 
 def stream_corrections(

@@ -57,6 +57,7 @@ def test_corrections_are_appended_and_read_the_same_after_compaction(spark, scra
         assert_same_rows(spark_rows(database.results()), read)
     assert set(summary.values()) == {0}
     assert_same_rows(spark_rows(database.results()), spark_rows(corrections.current_results(t.resultado, changes)))
+    assert_same_rows(spark_rows(database.matching_links()), spark_rows(corrections.reconciled_links(database.results())))
     assert_same_rows(spark_rows(database.kept.read("resultado_condicion")), spark_rows(corrections.accumulated_links(t.resultado, changes)))
 
 
@@ -70,6 +71,10 @@ def test_one_correction_writes_one_row(spark, scratch):
     summary = database.correct(change, AT)
     assert summary == {"n_correcciones": 1, "n_desconocidas": 0, "n_superadas": 0, "n_enlaces_nuevos": 0, "cambio_fuera": -1}
     assert database.kept.read("cambio_resultado").count() == 1 and not database.compact()
+    # The old finding stays on record, but the current value has none.
+    link = low.first().id_resultado
+    assert database.kept.read("resultado_condicion").where(F.col("id_resultado") == link).count() == 1
+    assert database.matching_links().where(F.col("id_resultado") == link).count() == 0
 
 
 def test_tables_change_only_by_whole_commits(spark, scratch):

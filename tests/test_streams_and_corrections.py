@@ -125,7 +125,6 @@ def test_corrections_stream_equals_batch(spark, scratch):
     files = _staged_files(t.cambio_resultado, os.path.join(scratch, "in"), 3)
     source, out, ckpt = os.path.join(scratch, "in"), os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     writer = stream_corr.CorrectionsWriter(out, path)
-    writer.seed(spark)
     def arriving():
         return stream_corr.first_deliveries(
             table_stream(spark, source, "cambio_resultado", single_file=False, max_files_per_trigger=1)
