@@ -25,6 +25,7 @@ from labflow.plans import (
     nightly,
     primitives,
     registration,
+    reports,
     results,
     sql_surface,
     streams,
@@ -39,6 +40,7 @@ REPORT_MODULES = (
     integrity,
     ingest,
     registration,
+    reports,
     corrections,
     database,
     marts,

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labflow.functions.status import HIGH, HIGH_CONDITION, LOW, LOW_CONDITION, default_condition, result_status
@@ -157,6 +157,28 @@ def correction_history(results: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def late_correction_impact(results: DataFrame, changes: DataFrame) -> DataFrame:
+    """Results whose status differs between the reports of two days, by the day of the last report with the old one.
+
+    A report is made every day at midnight UTC from the corrections received by
+    then. Corrections are first reduced to the highest ``seq`` per result and
+    report, so what a window orders is bounded by the calendar.
+    """
+    # Number of the first daily report that a correction is in, counted in days since 1970.
+    report = F.ceil(F.unix_micros("recibido_en") / F.lit(86_400_000_000)).cast("int")
+    last = F.max(F.struct("seq", result_status().alias("estado")))
+    daily = changes.groupBy("id_resultado", report.alias("_report")).agg(last.alias("_last"))
+    in_turn = Window.partitionBy("id_resultado").orderBy("_report")
+    shown = daily.withColumn("_now", F.max("_last").over(in_turn.rowsBetween(Window.unboundedPreceding, 0)))
+    shown = shown.withColumn("_before", F.lag("_now.estado").over(in_turn))
+    stored = distinct_results(results.select(*RESULT_COLUMNS)).select("id_resultado", result_status().alias("_stored"))
+    before = F.coalesce("_before", "_stored")
+    return shown.join(stored, "id_resultado").where(F.col("_now.estado") != before).select(
+        F.date_from_unix_date(F.col("_report") - 1).alias("dia_informe"), "id_resultado",
+        before.alias("estado_informado"), F.col("_now.estado").alias("estado_corregido"), "_now.seq",
+    )
+
+
 def touched_studies(results: DataFrame, changes: DataFrame) -> DataFrame:
     """Distinct ``id_estudio`` of corrections whose result is stored."""
     known = results.select("id_resultado")

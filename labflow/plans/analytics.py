@@ -134,10 +134,10 @@ def patient_groups_by_shared_studies(spark: SparkSession, path: str) -> DataFram
 _R = f"({RESULTS_WITH_STATUS})"
 _DATED = f"""(SELECT r.*, e.fecha_estudio FROM {_R} r JOIN estudio e ON e.id_estudio = r.id_estudio
    WHERE e.fecha_estudio IS NOT NULL)"""
-_SEQ = f"""(SELECT * FROM {_DATED} WHERE valor_resultado IS NOT NULL AND NOT isnan(valor_resultado))"""
+SEQUENCE = f"""(SELECT * FROM {_DATED} WHERE valor_resultado IS NOT NULL AND NOT isnan(valor_resultado))"""
 
 
-def _normal_text(col: str) -> str:
+def normal_text(col: str) -> str:
     return (
         f"regexp_replace(regexp_replace(lower(strip_accents({col})), '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')"
     )
@@ -159,17 +159,19 @@ FROM {_DATED} GROUP BY 1, 2
 """
 
 STATUS_BY_STUDY_TYPE_SQL = f"""
-SELECT {_normal_text('e.tipo_estudio')} AS tipo_normalizado, COUNT(DISTINCT r.id_estudio) AS n_estudios,
+SELECT {normal_text('e.tipo_estudio')} AS tipo_normalizado, COUNT(DISTINCT r.id_estudio) AS n_estudios,
        COUNT(*) AS n_resultados, COUNT(*) FILTER (WHERE r.estado IN ('Bajo', 'Alto')) AS n_fuera
 FROM {_R} r JOIN estudio e ON e.id_estudio = r.id_estudio
 GROUP BY 1
 """
 
+NORMAL_SEX = """CASE WHEN lower(trim(sexo)) IN ('f', 'femenino') THEN 'F'
+    WHEN lower(trim(sexo)) IN ('m', 'masculino') THEN 'M' ELSE 'otro' END"""
+
 CONDITION_PREVALENCE_BY_AGE_SEX_SQL = f"""
 WITH p AS (
   SELECT id_paciente, {age_sql('fecha_nacimiento', AS_OF.isoformat())} AS edad,
-         CASE WHEN lower(trim(sexo)) IN ('f', 'femenino') THEN 'F'
-              WHEN lower(trim(sexo)) IN ('m', 'masculino') THEN 'M' ELSE 'otro' END AS sexo
+         {NORMAL_SEX} AS sexo
   FROM paciente
 ), c AS (SELECT DISTINCT r.id_paciente FROM resultado r JOIN ({DEFAULT_LINKS}) l ON l.id_resultado = r.id_resultado)
 SELECT CASE WHEN edad IS NULL OR edad < 0 THEN NULL WHEN edad >= 90 THEN '90+'
@@ -195,7 +197,7 @@ SELECT id_resultado, id_paciente, id_biomarcador, prev_id AS id_resultado_anteri
 FROM (
   SELECT *, lag(id_resultado) OVER w AS prev_id, lag(fecha_estudio) OVER w AS prev_fecha,
          lag(valor_resultado) OVER w AS prev_valor
-  FROM {_SEQ}
+  FROM {SEQUENCE}
   WINDOW w AS (PARTITION BY id_paciente, id_biomarcador ORDER BY fecha_estudio, id_resultado)
 ) WHERE prev_id IS NOT NULL
 """
@@ -204,7 +206,7 @@ PERSISTENT_OUT_OF_RANGE_SQL = f"""
 WITH s AS (
   SELECT *, row_number() OVER (PARTITION BY id_paciente, id_biomarcador ORDER BY fecha_estudio, id_resultado) AS pos,
          estado IN ('Bajo', 'Alto') AS fuera
-  FROM {_SEQ}
+  FROM {SEQUENCE}
 ), f AS (
   SELECT *, pos - row_number() OVER (PARTITION BY id_paciente, id_biomarcador ORDER BY fecha_estudio, id_resultado) AS run
   FROM s WHERE fuera
@@ -291,7 +293,7 @@ GROUP BY 1 HAVING COUNT(DISTINCT unidad_medida) >= 2
 """
 
 STUDY_TYPE_VARIANTS_SQL = f"""
-SELECT {_normal_text('tipo_estudio')} AS tipo_normalizado,
+SELECT {normal_text('tipo_estudio')} AS tipo_normalizado,
        list_sort(list(DISTINCT tipo_estudio)) AS variantes, COUNT(*) AS n_estudios
 FROM estudio WHERE tipo_estudio IS NOT NULL
 GROUP BY 1 HAVING COUNT(DISTINCT tipo_estudio) >= 2
@@ -314,7 +316,7 @@ WHERE valor_resultado IS NOT NULL AND NOT isnan(valor_resultado)
 
 DUPLICATE_PATIENT_CANDIDATES_SQL = f"""
 WITH p AS (
-  SELECT id_paciente, {_normal_text('nombre')} AS n, {_normal_text('apellido')} AS a, fecha_nacimiento
+  SELECT id_paciente, {normal_text('nombre')} AS n, {normal_text('apellido')} AS a, fecha_nacimiento
   FROM paciente WHERE fecha_nacimiento IS NOT NULL
 )
 SELECT DISTINCT x.id_paciente AS id_a, y.id_paciente AS id_b
@@ -346,7 +348,7 @@ HAVING COUNT(*) >= 30 AND var_pop(CAST(a.v AS DOUBLE)) > 0 AND var_pop(CAST(b.v
 TREND_SLOPE_SQL = f"""
 SELECT id_paciente, id_biomarcador, COUNT(*) AS n,
        regr_slope(CAST(valor_resultado AS DOUBLE), CAST(fecha_estudio - DATE '1970-01-01' AS DOUBLE)) * 365.25 AS pendiente
-FROM {_SEQ}
+FROM {SEQUENCE}
 GROUP BY 1, 2
 HAVING COUNT(*) >= 3 AND MIN(fecha_estudio) < MAX(fecha_estudio)
 """

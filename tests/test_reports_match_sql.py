@@ -6,7 +6,7 @@ import pytest
 
 from folders import sf_dir
 from frames import assert_same_rows, duckdb_rows, spark_rows
-from labflow.plans import analytics, corrections, database, ingest, integrity, marts, primitives, registration, results, streams, views
+from labflow.plans import analytics, corrections, database, ingest, integrity, marts, primitives, registration, reports, results, streams, views
 
 CASES = [
     (views, "patient_history"),
@@ -53,6 +53,14 @@ CASES = [
     (corrections, "study_audit_log"),
     (database, "publish_database"),
     (database, "correction_batches"),
+    (reports, "merge_duplicate_patients"),
+    (reports, "patient_history_corrected"),
+    (reports, "recovery_curve"),
+    (reports, "late_correction_impact"),
+    (reports, "study_reports"),
+    (reports, "pending_recommendations"),
+    (reports, "dashboard_cube"),
+    (reports, "out_of_range_by_lab_range"),
     (marts, "result_facts"),
     (marts, "refresh_result_facts"),
     (marts, "unit_dimension"),
