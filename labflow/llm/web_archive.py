@@ -41,8 +41,14 @@ SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 INDEX = "page_id long, bundle string, frame int, place int, length int"
 
 
+def full_uri(spark: SparkSession, folder: str) -> str:
+    """``folder`` with the scheme and host that Spark reads it from, so that all tasks mean the same place."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().toString()
+
+
 def _open(path: str, write: bool = False):
-    system, name = fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
+    system, name = fs.FileSystem.from_uri(path)
     if write:
         system.create_dir(name.rpartition("/")[0], recursive=True)
     return system.open_output_stream(name, compression=None) if write else system.open_input_file(name)
@@ -196,7 +202,7 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
     refers_to = F.when(F.col("holder") != F.col("page_id"), F.col("holder")).alias("refers_to")
     records = keyed.join(shared, "digest", "left").select("page_id", "url", "payload", refers_to)
     date = datetime.datetime.now(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    return stored(records.mapInArrow(_writer(folder, date), INDEX), "archive-index")
+    return stored(records.mapInArrow(_writer(full_uri(pages.sparkSession, folder), date), INDEX), "archive-index")
 
 
 def read_archive(index: DataFrame) -> DataFrame:
