@@ -26,6 +26,7 @@ from labflow.plans import (
     primitives,
     registration,
     reports,
+    research,
     results,
     sql_surface,
     streams,
@@ -41,6 +42,7 @@ REPORT_MODULES = (
     ingest,
     registration,
     reports,
+    research,
     corrections,
     database,
     marts,

@@ -6,7 +6,7 @@ import pytest
 
 from folders import sf_dir
 from frames import assert_same_rows, duckdb_rows, spark_rows
-from labflow.plans import analytics, corrections, database, ingest, integrity, marts, primitives, registration, reports, results, streams, views
+from labflow.plans import analytics, corrections, database, ingest, integrity, marts, primitives, registration, reports, research, results, streams, views
 
 CASES = [
     (views, "patient_history"),
@@ -61,6 +61,8 @@ CASES = [
     (reports, "pending_recommendations"),
     (reports, "dashboard_cube"),
     (reports, "out_of_range_by_lab_range"),
+    (research, "reference_intervals"),
+    (research, "finding_combinations"),
     (marts, "result_facts"),
     (marts, "refresh_result_facts"),
     (marts, "unit_dimension"),
