@@ -77,6 +77,38 @@ def test_one_correction_writes_one_row(spark, scratch):
     assert database.matching_links().where(F.col("id_resultado") == link).count() == 0
 
 
+def test_files_are_imported_once_under_new_ids(spark, scratch):
+    t = LabTables(spark, sf_dir("sf0.001"))
+    known = t.paciente.where("fecha_nacimiento is not null").orderBy("id_paciente").first()
+    database = LabDatabase(t, scratch)
+    last = [t[name].agg(F.max(f"id_{name}")).first()[0] for name in ("paciente", "estudio", "resultado")]
+    # Made-up uploads: in the second one a patient of the first comes again, and local ids mean something else.
+    files = {
+        ("a", "1_paciente.csv"): [f"1,{known.nombre.upper()},{known.apellido} ,{known.fecha_nacimiento},F", "2,Zoe,Quispe,1990-05-20,F", "2,Otra,Persona,1990-05-20,F"],
+        ("a", "1_estudio.csv"): ["7,Control,2024-01-02"],
+        ("a", "1_resultado.csv"): ["1,1,7,1,5,1,2", "2,2,7,1,1.5,1,2", "2,2,7,1,1.5,1,2", "3,9,7,1,1,1,2", "4,1,8,1,1,1,2", "5,1,7,99999,1,1,2", "x"],
+        ("b", "2_paciente.csv"): ["1,zoe,QUISPE,1990-05-20,F"],
+        ("b", "2_estudio.csv"): ["7,Control,2024-01-03"],
+        ("b", "2_resultado.csv"): ["1,1,7,1,0,1,2"],
+    }
+    lines = [(upload, name, i, line) for (upload, name), own in files.items() for i, line in enumerate(own)]
+    frame = spark.createDataFrame([(n, name, i, line, upload) for n, (upload, name, i, line) in enumerate(lines)], "id_linea long, nombre_archivo string, nro_linea int, linea string, carga string")
+    # The second upload arrives in two parts, the results after what they refer to; files that come again add nothing.
+    late = F.col("nombre_archivo") == "2_resultado.csv"
+    for part in (frame.where(~late), frame, frame):
+        database.import_files(part, AT)
+    got = {r.id_linea: (r.id_resultado, r.id_paciente, r.id_estudio, r.estado, r.id_condicion) for r in database.imported_results().collect()}
+    person = [r.id_paciente for r in t.paciente.where(F.col("fecha_nacimiento") == known.fecha_nacimiento).collect()]
+    assert got.keys() == {4, 5, 13} and got[4][1] in person
+    assert got[4][0] == last[2] + 1 and got[4][2:] == (last[1] + 1, "Alto", 2)
+    assert got[5] == (last[2] + 2, last[0] + 1, last[1] + 1, "Normal", None)
+    assert got[13] == (last[2] + 3, last[0] + 1, last[1] + 2, "Bajo", 1)
+    assert {r.id_linea: r.motivo for r in database.kept.read("linea_rechazada").collect()} == {
+        6: "repeated_id", 7: "unknown_patient", 8: "unknown_study", 9: "unknown_biomarker", 10: "field_count"
+    }
+    assert database.kept.read("transaccion_estudio").count() == 2 and database.kept.read("paciente_importado").count() == 1
+
+
 def test_tables_change_only_by_whole_commits(spark, scratch):
     schema = T.StructType().add("a", "long")
     tables = VersionedTables(spark, scratch, {"uno": schema, "dos": schema})
