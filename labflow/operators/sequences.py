@@ -4,8 +4,8 @@ Per-patient, per-biomarker histories need "the previous result" and "the
 position in the sequence". A window partitioned by the group alone would
 send a hot group (the quality-control patient, a chronic patient) to a
 single task. Instead each group is cut into chunks by an order-preserving
-key (the study date and a block of result ids), so no chunk exceeds a
-fixed number of rows:
+key, such as the study date; a chunk is as large as what the group has on
+one date:
 
 1. within each chunk, a window gives the local position, running sums and
    the predecessor;
