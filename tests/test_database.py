@@ -125,3 +125,43 @@ def test_tables_change_only_by_whole_commits(spark, scratch):
     assert sorted(r.a for r in tables.read("uno").collect()) == [1, 2] and tables.version() == 2
     tables.commit(replaced={"uno": row(0).limit(0)})
     assert tables.read("uno").count() == 0 and tables.read("uno", version=2).count() == 2 and tables.read("dos").count() == 1
+
+
+def test_erased_people_leave_every_version_and_stay_out(spark, scratch):
+    t = LabTables(spark, sf_dir("sf0.001"))
+    database = LabDatabase(t, f"{scratch}/db")
+    database.load(AT)
+    asked = t.solicitud_estudio.join(t.paciente, "id_paciente").join(t.resultado, "id_paciente").where("id_paciente > 1").select("id_paciente").distinct().orderBy("id_paciente").limit(3)
+    stores = (database.kept, database.published)
+    versions = [store.version() for store in stores]
+    counted = {(i, name): store.read(name, versions[i]).count() for i, store in enumerate(stores) for name in store.schemas}
+    gone: dict[str, set[int]] = {}
+    for row in database.erase(asked, f"{scratch}/left").collect():
+        gone.setdefault(row.tabla, set()).add(row.id)
+    assert gone.keys() >= {"paciente", "resultado", "solicitud_estudio"}
+    registered = {r.id for r in database.erased.where("tabla = 'resultado'").collect()} - gone["resultado"]
+    assert registered
+
+    def check(tables):
+        for name, rows in tables.items():
+            for column, erased in (("id_paciente", gone["paciente"]), ("id_resultado", gone["resultado"] | registered), ("id_hecho", gone["resultado"] | registered)):
+                if column in rows.columns:
+                    assert not erased & {r[0] for r in rows.select(column).distinct().collect()}, (name, column)
+
+    for i, store in enumerate(stores):
+        for version in range(1, versions[i] + 1):
+            check({name: store.read(name, version) for name in ("resultado", "resultado_condicion")})
+        check({name: store.read(name) for name in store.schemas})
+    for name in ("biomarcador", "condicion", "unidad_medida"):
+        assert database.published.read(name).count() == counted[1, name]
+    assert database.published.read("resultado").count() < counted[1, "resultado"]
+
+    # The old delivery comes again, to a job that starts anew; nothing of it is taken in.
+    kept = {name: database.kept.read(name).count() for name in KEPT}
+    again = LabDatabase(t, f"{scratch}/db")
+    again.load(AT)
+    assert {name: again.kept.read(name).count() for name in KEPT} == kept
+    check({name: again.published.read(name) for name in PUBLISHED})
+    left = LabTables(spark, f"{scratch}/left")
+    check({name: left[name] for name in ("paciente", "resultado", "cambio_resultado", "solicitud_estudio")})
+    assert left.resultado.count() == t.resultado.where(~F.col("id_resultado").isin(*gone["resultado"])).count()
