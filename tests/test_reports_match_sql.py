@@ -99,6 +99,7 @@ CASES = [
     (streams, "stream_patient_counts"),
     (streams, "stream_corrections_per_hour"),
     (streams, "stream_csv_ingest"),
+    (streams, "stream_open_findings"),
 ]
 
 # Queries whose edge cases live mostly in the dirty copy of the tables.

@@ -16,6 +16,7 @@ from labflow.schemas import TABLES
 from labflow.sources.tables import LabTables
 from labflow.streaming import corrections as stream_corr
 from labflow.streaming import results as stream_res
+from labflow.streaming.findings import OpenFindings
 from labflow.streaming.common import run_to_end, start, table_stream
 
 
@@ -186,3 +187,40 @@ def test_csv_stream_equals_batch_when_files_arrive_in_pieces(spark, scratch):
     for name, loader in csv_lines.LOADERS.items():
         assert_same_rows(spark_rows(writer.read(spark, name)), spark_rows(loader(classified)))
     assert_same_rows(spark_rows(writer.read(spark, "cuarentena")), spark_rows(csv_lines.quarantine(classified)))
+
+
+def test_open_findings_follow_results_and_corrections_in_any_order(spark, scratch):
+    tables, arriving = os.path.join(scratch, "tables"), os.path.join(scratch, "in")
+    days = [(1, "2026-01-01"), (2, "2026-01-02"), (3, "2026-01-03")]
+    studies = spark.createDataFrame(days, "id_estudio long, dia string").select("id_estudio", F.to_date("dia").alias("fecha_estudio"))
+    studies.write.parquet(f"{tables}/estudio.parquet")
+    spark.createDataFrame([(1,), (2,)], "id_paciente long").write.parquet(f"{tables}/paciente.parquet")
+    found = OpenFindings(os.path.join(scratch, "out"), tables)
+
+    def arrive(table, *rows):
+        """Rows of (seq, result, patient, study, value) in the range 10 to 20, all of one biomarker."""
+        schema = TABLES[table].schema
+        full = [dict(seq=q, id_resultado=r, id_paciente=p, id_estudio=s, id_biomarcador=7, valor_resultado=v, rango_min=10.0, rango_max=20.0, recibido_en=None) for q, r, p, s, v in rows]
+        spark.createDataFrame([tuple(row[c] for c in schema.names) for row in full], schema).coalesce(1).write.mode("append").parquet(f"{arriving}/{table}")
+
+    def listed():
+        # Each call starts both jobs again where they stopped.
+        streams = [table_stream(spark, f"{arriving}/{t}", t, single_file=False) for t in ("resultado", "cambio_resultado")]
+        run_to_end(found.follow_results(*streams))
+        run_to_end(found.follow_places(spark))
+        return {(r.id_paciente, r.id_resultado, r.estado) for r in found.read(spark).collect()}
+
+    # The correction of result 3 comes before the result, and patient 9 is unknown.
+    arrive("cambio_resultado", (5, 3, 1, 3, 15.0))
+    arrive("resultado", (None, 1, 1, 1, 5.0), (None, 2, 1, 2, 25.0), (None, 4, 9, 1, 5.0))
+    assert listed() == {(1, 2, "Alto")}
+    # A newer result that was corrected into its range closes the finding.
+    arrive("resultado", (None, 3, 1, 3, 5.0), (None, 1, 1, 1, 5.0))
+    assert listed() == set()
+    # An outdated correction changes nothing; a later one moves the result to the other patient.
+    arrive("cambio_resultado", (4, 3, 1, 3, 5.0))
+    assert listed() == set()
+    arrive("cambio_resultado", (6, 3, 2, 3, 5.0))
+    assert listed() == {(1, 2, "Alto"), (2, 3, "Bajo")}
+    arrive("cambio_resultado", (7, 2, 1, 2, None))
+    assert listed() == {(1, 1, "Bajo"), (2, 3, "Bajo")}
