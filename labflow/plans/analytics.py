@@ -356,7 +356,7 @@ HAVING COUNT(*) >= 3 AND MIN(fecha_estudio) < MAX(fecha_estudio)
 
 def patient_profile_clusters(spark: SparkSession, path: str) -> DataFrame:
     t = LabTables(spark, path)
-    return models.patient_profile_clusters(t.resultado, t.estudio)
+    return models.patient_profile_clusters(t.resultado, t.estudio, t.biomarcador)
 
 
 def predict_out_of_range(spark: SparkSession, path: str) -> DataFrame:
