@@ -12,6 +12,7 @@ from folders import sf_dir
 from frames import assert_same_rows, spark_rows
 from labflow.operators import corrections
 from labflow.operators.conditions import derive_conditions
+from labflow.plans import streams
 from labflow.schemas import TABLES
 from labflow.sources.tables import LabTables
 from labflow.streaming import corrections as stream_corr
@@ -224,3 +225,17 @@ def test_open_findings_follow_results_and_corrections_in_any_order(spark, scratc
     assert listed() == {(1, 2, "Alto"), (2, 3, "Bajo")}
     arrive("cambio_resultado", (7, 2, 1, 2, None))
     assert listed() == {(1, 1, "Bajo"), (2, 3, "Bajo")}
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_stream_reads_a_table_stored_as_a_file_or_as_a_folder(spark, scratch, parts):
+    lines = [(i, "a_resultado.csv", i, f"{i},1,1,1,{i}.5,1,9") for i in range(1, 7)]
+    frame = spark.createDataFrame(lines, TABLES["archivo_csv"].schema)
+    frame.repartition(parts).write.parquet(f"{scratch}/written")
+    if parts == 1:
+        shutil.copy(glob.glob(f"{scratch}/written/part-*.parquet")[0], f"{scratch}/archivo_csv.parquet")
+    else:
+        shutil.copytree(f"{scratch}/written", f"{scratch}/archivo_csv.parquet")
+    frame.write.parquet(f"{scratch}/resultado.parquet")
+    typed = streams.stream_csv_ingest(spark, scratch)
+    assert sorted(r.id_resultado for r in typed.collect()) == [1, 2, 3, 4, 5, 6]
