@@ -6,6 +6,7 @@ from folders import sf_dir
 from frames import assert_same_rows, spark_rows
 from labflow.operators import corrections
 from labflow.operators.conditions import derive_conditions
+from labflow.operators.keys import narrowed
 from labflow.plans.database import KEPT, PUBLISHED, LabDatabase, published_results
 from labflow.plans.sql_surface import VIEW_NAMES, register_sql
 from labflow.sources.tables import LabTables
@@ -165,3 +166,12 @@ def test_erased_people_leave_every_version_and_stay_out(spark, scratch):
     left = LabTables(spark, f"{scratch}/left")
     check({name: left[name] for name in ("paciente", "resultado", "cambio_resultado", "solicitud_estudio")})
     assert left.resultado.count() == t.resultado.where(~F.col("id_resultado").isin(*gone["resultado"])).count()
+
+
+def test_few_keys_narrow_a_large_table_before_it_is_joined(spark):
+    rows = spark.range(100_000).select(F.when(F.col("id") > 0, F.col("id")).alias("key"), F.lit("x").alias("other"))
+    keys = spark.range(0, 200_000, 1000).withColumnRenamed("id", "key")
+    left = narrowed(rows, keys, "key")
+    assert left.columns == rows.columns
+    assert left.join(keys, "key").count() == 99
+    assert left.count() < 200
