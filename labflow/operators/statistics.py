@@ -51,17 +51,21 @@ def distinct_patients_approx(results: DataFrame) -> DataFrame:
 
 
 def outlier_values(results: DataFrame, k: float = 10.0) -> DataFrame:
-    """Results more than ``k`` median absolute deviations from their biomarker's median."""
+    """Results more than ``k`` median absolute deviations from their biomarker's median.
+
+    The medians are one row per biomarker, so every task gets them: shuffled by
+    biomarker, all results of a common one would meet in one task.
+    """
     values = measured_values(results).select("id_resultado", "id_biomarcador", "valor_resultado")
     medians = values.groupBy("id_biomarcador").agg(
         F.percentile(F.col("valor_resultado").cast("double"), 0.5).alias("mediana")
     )
-    dev = values.join(medians, "id_biomarcador").withColumn(
+    dev = values.join(F.broadcast(medians), "id_biomarcador").withColumn(
         "_dev", F.abs(F.col("valor_resultado").cast("double") - F.col("mediana"))
     )
     mads = dev.groupBy("id_biomarcador").agg(F.percentile("_dev", 0.5).alias("mad"))
     return (
-        dev.join(mads, "id_biomarcador")
+        dev.join(F.broadcast(mads), "id_biomarcador")
         .where((F.col("mad") > 0) & (F.col("_dev") > F.lit(k) * F.col("mad")))
         .select("id_resultado", "id_biomarcador", "valor_resultado", "mediana", "mad")
     )

@@ -149,3 +149,17 @@ def test_distinct_patients_exact_when_small_and_close_when_large(spark):
             assert got[bio] == n
         else:
             assert abs(got[bio] - n) <= 0.05 * n
+
+
+RESULT_ROW = "id_resultado long, id_paciente long, id_estudio long, id_biomarcador long, valor_resultado float, rango_min float, rango_max float"
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_outliers_are_found_without_gathering_a_biomarker(spark):
+    rows = [(i, 1, 1, 1, float(i % 5), 1.0, 9.0) for i in range(50)] + [(99, 1, 1, 1, 500.0, 1.0, 9.0)]
+    found = statistics.outlier_values(spark.createDataFrame(rows, RESULT_ROW))
+    assert [(r.id_resultado, r.mediana, r.mad) for r in found.collect()] == [(99, 2.0, 1.0)]
+    assert "SortMergeJoin" not in _plan(found)
