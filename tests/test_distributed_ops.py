@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from folders import sf_dir
 from labflow.operators import graph, statistics
 from labflow.operators.keys import assign_keys_above, running_totals
+from labflow.operators.results import distinct_results, join_studies
 from labflow.operators.sequences import id_block, sequence_steps
 from labflow.sources.tables import LabTables
 
@@ -158,6 +159,16 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_copies_are_found_without_a_table_of_all_results(spark):
+    rows = [(1, 1, 1, 1, 5.0, 1.0, 9.0)] * 3 + [(None, 1, 1, 1, 6.0, 1.0, 9.0)] * 2 + [(2, 1, 2, 1, 7.0, 1.0, 9.0)]
+    df = spark.createDataFrame(rows, RESULT_ROW).repartition(3)
+    distinct = distinct_results(df)
+    assert sorted(r.valor_resultado for r in distinct.collect()) == [5.0, 6.0, 7.0]
+    dated = join_studies(df, spark.createDataFrame([(1, "a"), (2, "b")], "id_estudio long, tipo string"))
+    assert sorted((r.valor_resultado, r.tipo) for r in dated.collect()) == [(5.0, "a"), (6.0, "a"), (7.0, "b")]
+    assert "Aggregate" not in _plan(distinct) + _plan(dated)
+
+
 def test_outliers_are_found_without_gathering_a_biomarker(spark):
     rows = [(i, 1, 1, 1, float(i % 5), 1.0, 9.0) for i in range(50)] + [(99, 1, 1, 1, 500.0, 1.0, 9.0)]
     found = statistics.outlier_values(spark.createDataFrame(rows, RESULT_ROW))
