@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from folders import sf_dir
 from labflow.operators import graph, statistics
 from labflow.operators.keys import assign_keys_above, running_totals
-from labflow.operators.results import distinct_results, join_studies
+from labflow.operators.results import conform_results, distinct_results, join_studies
 from labflow.operators.sequences import id_block, sequence_steps
 from labflow.sources.tables import LabTables
 
@@ -174,3 +174,13 @@ def test_outliers_are_found_without_gathering_a_biomarker(spark):
     found = statistics.outlier_values(spark.createDataFrame(rows, RESULT_ROW))
     assert [(r.id_resultado, r.mediana, r.mad) for r in found.collect()] == [(99, 2.0, 1.0)]
     assert "SortMergeJoin" not in _plan(found)
+
+
+def test_results_are_not_shuffled_to_check_their_references(spark):
+    rows = [(1, 1, 1, 1, 5.0, 1.0, 9.0), (2, 7, 1, 1, 5.0, 1.0, 9.0), (3, None, 1, 1, 5.0, 1.0, 9.0), (4, 1, 8, 1, 5.0, 1.0, 9.0), (5, 1, None, 1, 5.0, 1.0, 9.0)]
+    ids = lambda name: spark.createDataFrame([(1,), (2,)], f"{name} long")
+    clean, rejected = conform_results(spark.createDataFrame(rows, RESULT_ROW), ids("id_paciente"), ids("id_estudio"), ids("id_biomarcador"))
+    assert [r.id_resultado for r in clean.collect()] == [1]
+    reasons = {r.id_resultado: r.motivo for r in rejected.collect()}
+    assert reasons == {2: "unknown_patient", 3: "unknown_patient", 4: "unknown_study", 5: "unknown_study"}
+    assert "hashpartitioning(id_paciente" not in _plan(clean) and "hashpartitioning(id_estudio" not in _plan(clean)
