@@ -184,3 +184,13 @@ def test_results_are_not_shuffled_to_check_their_references(spark):
     reasons = {r.id_resultado: r.motivo for r in rejected.collect()}
     assert reasons == {2: "unknown_patient", 3: "unknown_patient", 4: "unknown_study", 5: "unknown_study"}
     assert "hashpartitioning(id_paciente" not in _plan(clean) and "hashpartitioning(id_estudio" not in _plan(clean)
+
+
+def test_references_are_looked_up_in_the_tables_that_results_come_from(spark):
+    stored = spark.createDataFrame([(1, 1, 1, 1, 5.0, 1.0, 9.0), (2, 1, 1, 1, 5.0, 1.0, 9.0)], RESULT_ROW)
+    change = spark.createDataFrame([(2, 7, 1, 1, 5.0, 1.0, 9.0)], RESULT_ROW)
+    corrected = stored.where("id_resultado = 1").unionByName(change)
+    ids = lambda name: spark.createDataFrame([(1,)], f"{name} long")
+    clean, rejected = conform_results(corrected, ids("id_paciente"), ids("id_estudio"), ids("id_biomarcador"), named_in=[stored, change])
+    assert [r.id_resultado for r in clean.collect()] == [1]
+    assert [(r.id_resultado, r.motivo) for r in rejected.collect()] == [(2, "unknown_patient")]
