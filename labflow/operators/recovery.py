@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from labflow.functions.status import NORMAL, is_out_of_range
 from labflow.operators.analytics import measured_sequence
-from labflow.operators.sequences import sequence_steps
+from labflow.operators.sequences import crowded, sequence_steps
 
 
 def episodes(results: DataFrame, studies: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def episodes(results: DataFrame, studies: DataFrame) -> DataFrame:
     """
     steps = sequence_steps(
         measured_sequence(results, studies), group=["id_paciente", "id_biomarcador"], order=["fecha_estudio", "id_resultado"],
-        chunk=["fecha_estudio"], weights={"_normals": F.col("estado") == NORMAL},
+        chunk=["fecha_estudio"], weights={"_normals": F.col("estado") == NORMAL}, cut=crowded(results, "id_paciente"),
     )
     out = is_out_of_range()
     # A normal result ends the run that follows the normal results before it.

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from folders import sf_dir
 from labflow.operators import graph, statistics
 from labflow.operators.keys import assign_keys_above, running_totals
 from labflow.operators.results import conform_results, distinct_results, join_studies
-from labflow.operators.sequences import id_block, sequence_steps
+from labflow.operators.sequences import crowded, id_block, sequence_steps
 from labflow.sources.tables import LabTables
 
 
@@ -54,7 +55,8 @@ def _brute_sequences(rows):
     return out
 
 
-def test_sequence_steps_match_a_sort_with_a_hot_group(spark):
+@pytest.mark.parametrize("cut", [None, [], [1], [1, 3]])
+def test_sequence_steps_match_a_sort_with_a_hot_group(spark, cut):
     rng = random.Random(7)
     rows = []
     for rid in range(1, 400):
@@ -72,11 +74,17 @@ def test_sequence_steps_match_a_sort_with_a_hot_group(spark):
         carry=["id_resultado"],
         weights={"n_f": F.col("f")},
         mins_before={"m_before": F.col("m")},
+        cut=None if cut is None else spark.createDataFrame([(p,) for p in cut], "p long"),
     )
     got = {r["id_resultado"]: (r["pos"], r["prev_id_resultado"], r["n_f"], r["m_before"]) for r in seq.collect()}
     assert got == _brute_sequences(rows)
 
 
+def test_only_patients_with_many_results_are_crowded(spark):
+    rows = spark.createDataFrame([(1,)] * 5 + [(2,)] * 3 + [(3,)], "p long")
+    assert [r.p for r in crowded(rows, "p", most=3).collect()] == [1]
+
+
 def _union_find(edges):
     parent = {}
 

@@ -60,6 +60,12 @@ def test_results_shuffled_once_for_out_of_range(spark):
     assert plan.count("Exchange hashpartitioning") <= 1
 
 
+@pytest.mark.parametrize("module,name", [(analytics, "result_deltas")], ids=["result_deltas"])
+def test_values_are_read_once_to_find_previous_ones(spark, module, name):
+    plan = _plan(getattr(module, name)(spark, sf_dir("sf0.001")))
+    assert plan.count("FileScan parquet [id_resultado") == 1
+
+
 # Reports over the growing tables: none may move all rows into one partition.
 GROWING = [
     (views, "patient_history"),
