@@ -10,32 +10,44 @@ from pyspark.sql import functions as F
 
 from labflow.functions.status import default_condition, is_out_of_range, result_status
 from labflow.functions.text import full_name, normalize_sex
-from labflow.operators.analytics import classified_results, dated_results, measured_sequence
-from labflow.operators.sequences import sequence_steps
+from labflow.operators.analytics import classified_results, dated_results
+from labflow.operators.results import RESULT_COLUMNS, join_studies
+from labflow.operators.sequences import crowded, id_block, sequence_steps
 from labflow.session import materialize
 
 
 def study_reports(results: DataFrame, patients: DataFrame, studies: DataFrame, biomarkers: DataFrame, recommendations: DataFrame) -> DataFrame:
-    """One document per study and patient: results with status and the patient's previous value, and recommendation ids."""
-    before = sequence_steps(
-        measured_sequence(results, studies), group=["id_paciente", "id_biomarcador"], order=["fecha_estudio", "id_resultado"],
-        chunk=["fecha_estudio"], carry=["valor_resultado"],
-    ).select("id_resultado", F.col("prev_valor_resultado").alias("valor_anterior"))
-    rows = classified_results(results).join(before, "id_resultado", "left").join(biomarkers, "id_biomarcador")
+    """One document per study and patient: results with status and the patient's previous value, and recommendation ids.
+
+    Results are shuffled by study to drop copies, by patient to find previous
+    values, and by study again to be gathered. Names, types and advice meet them
+    only there.
+    """
+    value, day = F.col("valor_resultado"), F.col("fecha_estudio")
+    dated = join_studies(results.select(*RESULT_COLUMNS), studies.select("id_estudio", "fecha_estudio"))
+    # Results without a date or value are no one's predecessor and have none: a sequence apart, in any order.
+    dated = dated.withColumn("_measured", day.isNotNull() & value.isNotNull() & ~F.isnan(value)).withColumns(
+        {"_day": F.coalesce(F.datediff(day, F.lit("1970-01-01")), F.lit(-(1 << 31))), "_block": F.when(day.isNull(), id_block()).otherwise(0)}
+    )
+    before = F.when(F.col("_measured"), F.col("prev_valor_resultado"))
+    rows = sequence_steps(
+        dated, group=["id_paciente", "id_biomarcador", "_measured"], order=["_day", "id_resultado"],
+        chunk=["_day", "_block"], carry=["valor_resultado"], cut=crowded(results, "id_paciente"),
+    ).select(*RESULT_COLUMNS, before.alias("valor_anterior"))
+    # One row per condition of the catalogue.
+    advice = F.broadcast(recommendations.groupBy("id_condicion").agg(F.collect_set("id_recomendacion").alias("_ids")))
+    rows = rows.repartition("id_estudio", "id_paciente").join(biomarkers, "id_biomarcador").withColumn("estado", result_status())
+    rows = rows.withColumn("id_condicion", default_condition()).join(advice, "id_condicion", "left")
     line = F.struct("id_resultado", "nombre_biomarcador", "unidad_medida", "valor_resultado", "rango_min", "rango_max", "estado", "valor_anterior")
     # A report holds one study's measurements of one patient, and at most two kinds of finding.
     reports = rows.groupBy("id_estudio", "id_paciente").agg(
-        F.sort_array(F.collect_list(line)).alias("resultados"), F.collect_set(default_condition()).alias("_conditions")
-    )
-    advice = recommendations.groupBy("id_condicion").agg(F.collect_set("id_recomendacion").alias("_ids"))
-    called_for = reports.select("id_estudio", "id_paciente", F.explode("_conditions").alias("id_condicion")).join(advice, "id_condicion")
-    called_for = called_for.groupBy("id_estudio", "id_paciente").agg(
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("_ids")))).alias("recomendaciones")
+        F.sort_array(F.collect_list(line)).alias("resultados"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("_ids")))).alias("recomendaciones"),
     )
     people = patients.select("id_paciente", full_name().alias("paciente"))
-    return reports.join(called_for, ["id_estudio", "id_paciente"], "left").join(people, "id_paciente").join(studies, "id_estudio").select(
-        "id_estudio", "id_paciente", "paciente", "tipo_estudio", "fecha_estudio", "resultados",
-        F.coalesce("recomendaciones", F.array().cast("array<long>")).alias("recomendaciones"),
+    heads = results.select("id_estudio", "id_paciente").distinct().join(people, "id_paciente").join(studies, "id_estudio")
+    return reports.join(heads, ["id_estudio", "id_paciente"]).select(
+        "id_estudio", "id_paciente", "paciente", "tipo_estudio", "fecha_estudio", "resultados", "recomendaciones",
     )
 
 

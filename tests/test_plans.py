@@ -3,7 +3,7 @@
 import pytest
 
 from folders import sf_dir
-from labflow.plans import analytics, corrections, ingest, integrity, marts, primitives, results, views
+from labflow.plans import analytics, corrections, ingest, integrity, marts, primitives, reports, results, views
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF")
 
@@ -60,7 +60,7 @@ def test_results_shuffled_once_for_out_of_range(spark):
     assert plan.count("Exchange hashpartitioning") <= 1
 
 
-@pytest.mark.parametrize("module,name", [(analytics, "result_deltas")], ids=["result_deltas"])
+@pytest.mark.parametrize("module,name", [(analytics, "result_deltas"), (reports, "study_reports")], ids=["result_deltas", "study_reports"])
 def test_values_are_read_once_to_find_previous_ones(spark, module, name):
     plan = _plan(getattr(module, name)(spark, sf_dir("sf0.001")))
     assert plan.count("FileScan parquet [id_resultado") == 1
