@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from folders import sf_dir
 from labflow.operators import graph, statistics
+from labflow.operators.erasure import without_erased
 from labflow.operators.keys import assign_keys_above, running_totals
-from labflow.operators.results import conform_results, distinct_results, join_studies
+from labflow.operators.results import conform_results, distinct_results, join_studies, without_copies
 from labflow.operators.sequences import crowded, id_block, sequence_steps
+from labflow.operators.views import linked_results
 from labflow.sources.tables import LabTables
 
 
@@ -202,3 +204,55 @@ def test_references_are_looked_up_in_the_tables_that_results_come_from(spark):
     clean, rejected = conform_results(corrected, ids("id_paciente"), ids("id_estudio"), ids("id_biomarcador"), named_in=[stored, change])
     assert [r.id_resultado for r in clean.collect()] == [1]
     assert [(r.id_resultado, r.motivo) for r in rejected.collect()] == [(2, "unknown_patient")]
+
+
+def _placed_results(spark, n=2000):
+    """Results in four partitions, with ``at``, the partition in which each is stored."""
+    values = "id AS id_resultado, id % 100 AS id_paciente, id AS id_estudio, 1L AS id_biomarcador, 5f AS valor_resultado, 1f AS rango_min, 9f AS rango_max"
+    return spark.range(0, n, 1, 4).selectExpr(*values.split(", ")).withColumn("at", F.spark_partition_id())
+
+
+def _share_moved(df):
+    return df.select((F.col("at") != F.spark_partition_id()).cast("double").alias("moved")).agg(F.avg("moved")).first()[0]
+
+
+@pytest.fixture()
+def joins_by_shuffle(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_most_results_stay_in_place_when_few_are_copied_linked_or_erased(spark, joins_by_shuffle):
+    results = _placed_results(spark)
+    assert _share_moved(without_copies(results, "id_resultado")) < 0.05
+    links = spark.createDataFrame([(5, 1), (6, 2)], "id_resultado long, id_condicion long")
+    assert _share_moved(linked_results(results, None, links)) < 0.05
+    erased = spark.createDataFrame([("resultado", 5), ("paciente", 3)], "tabla string, id long")
+    left = without_erased(results, erased)
+    assert left.count() == 1979 and _share_moved(left) < 0.05
+
+
+def test_only_copies_are_gathered_from_a_wide_table(spark):
+    rows = [(i, 1, 1, 1, 5.0, 1.0, 9.0) for i in [*range(50), 7, 7, 8]] + [(None, 1, 1, 1, 5.0, 1.0, 9.0)] * 2
+    results = spark.createDataFrame(rows, RESULT_ROW)
+    single = without_copies(results, "id_resultado")
+    assert sorted(r.id_resultado for r in single.where("id_resultado IS NOT NULL").collect()) == list(range(50))
+    assert single.where("id_resultado IS NULL").count() == 1
+
+
+def test_stored_links_are_joined_only_where_they_differ_from_the_values(spark):
+    low, high, normal = (0.5, 1.0, 9.0), (10.0, 1.0, 9.0), (5.0, 1.0, 9.0)
+    values = {1: low, 2: high, 3: normal, 4: low, 5: normal, 6: high}
+    results = spark.createDataFrame([(i, 1, 1, 1, *v) for i, v in values.items()], RESULT_ROW)
+    links = spark.createDataFrame([(1, 1), (2, 2), (2, 1), (5, 7), (6, 2), (6, 2), (99, 1)], "id_resultado long, id_condicion long")
+    got = sorted(((r.id_resultado, r.id_condicion) for r in linked_results(results, None, links).collect()), key=str)
+    assert got == [(1, 1), (2, 1), (2, 2), (3, None), (4, None), (5, 7), (6, 2), (6, 2)]
+
+
+def test_rows_that_name_nothing_erased_are_kept_as_they_are(spark):
+    rows = spark.createDataFrame([(i, i % 10 if i else None, i, 1, 5.0, 1.0, 9.0) for i in range(100)], RESULT_ROW)
+    erased = spark.createDataFrame([("resultado", 5), ("paciente", 3), ("estudio", 8)], "tabla string, id long")
+    left = without_erased(rows, erased)
+    assert left.columns == rows.columns
+    assert sorted(r.id_resultado for r in left.collect()) == [i for i in range(100) if i != 5 and (i == 0 or i % 10 != 3)]
