@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from folders import sf_dir
 from labflow.operators import graph, statistics
+from labflow.operators.analytics import study_panel
 from labflow.operators.erasure import without_erased
 from labflow.operators.keys import assign_keys_above, running_totals
 from labflow.operators.results import conform_results, distinct_results, join_studies, without_copies
@@ -179,6 +180,29 @@ def test_copies_are_found_without_a_table_of_all_results(spark):
     assert "Aggregate" not in _plan(distinct) + _plan(dated)
 
 
+def test_panels_sort_results_once_before_they_are_shuffled_by_panel(spark):
+    steps = _plan(study_panel(LabTables(spark, sf_dir("sf0.001")).resultado)).split("Exchange")
+    assert [step.count("Sort [") for step in steps] == [0, 1, 1, 0]
+
+
+def test_panels_with_copies_repeated_biomarkers_and_missing_values(spark):
+    nan = float("nan")
+    rows = [
+        (1, 7, 5, 1, 1.5), (1, 7, 5, 1, 1.5),  # A copy.
+        (2, 7, 5, 2, 2.0), (4, 7, 5, 2, None), (3, 7, 5, 2, 3.0),  # A repeated biomarker: the largest id wins, even without a value.
+        (5, 8, 5, 1, nan), (6, 7, 6, 1, 6.0),  # One patient in two studies, two patients in one.
+        (7, None, 5, 1, 7.0), (8, None, 5, 1, 8.0), (9, 7, None, 3, 9.0),
+    ]
+    schema = "id_resultado long, id_paciente long, id_estudio long, id_biomarcador long, valor_resultado float, rango_min float, rango_max float"
+    found = study_panel(spark.createDataFrame([(*r, None, None) for r in rows], schema)).collect()
+    assert {(r.id_estudio, r.id_paciente): (str(r.valores), r.n_resultados) for r in found} == {
+        (5, 7): ("{1: 1.5, 2: None}", 4), (5, 8): ("{1: nan}", 1), (6, 7): ("{1: 6.0}", 1),
+        (5, None): ("{1: 8.0}", 2), (None, 7): ("{3: 9.0}", 1),
+    }
+    assert len(found) == 5
+    assert study_panel(spark.createDataFrame([], schema)).isEmpty()
+
+
 def test_outliers_are_found_without_gathering_a_biomarker(spark):
     rows = [(i, 1, 1, 1, float(i % 5), 1.0, 9.0) for i in range(50)] + [(99, 1, 1, 1, 500.0, 1.0, 9.0)]
     found = statistics.outlier_values(spark.createDataFrame(rows, RESULT_ROW))
