dashboard_cube: status is told before results are shuffled, and sexes share their subtotals

Symptom: The dashboard's figures shuffled several times as much as the query reads.
Evidence: Values and ranges went through two shuffles only to tell the status afterwards, and each of the eight subsets shuffled its own rows per patient.
Fix: Results carry their status instead of values and ranges. Figures by sex are computed once for each choice of year and category, and those over all sexes are their sums.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1118 -> 884 s, shuffle 8.54 -> 6.02 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 445 -> 587 MB; at 6 GB of input CPU 5245 -> 3815 s, shuffle 53.74 -> 38.15 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 5.53 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 487 -> 470 MB; with hot keys, at 1 GB of input CPU 742 -> 838 s, shuffle 8.24 -> 5.77 GB, spill 0.22 -> 0.14 GB, read 0.99 -> 0.99 GB, longest task 20 -> 26 s, peak JVM execution memory of a task 1814 -> 1814 MB.

@@ -29,8 +29,13 @@ def classified_results(results: DataFrame) -> DataFrame:
 
 
 def dated_results(results: DataFrame, studies: DataFrame) -> DataFrame:
-    """Distinct results with status whose study exists and has a date, with ``fecha_estudio``."""
+    """Distinct results with status whose study exists and has a date, with ``fecha_estudio``.
+
+    Results that come with ``estado`` keep it.
+    """
     s = studies.select("id_estudio", "fecha_estudio").where(F.col("fecha_estudio").isNotNull())
+    if "estado" in results.columns:
+        return join_studies(results.select(*RESULT_COLUMNS, "estado"), s)
     joined = join_studies(results.select(*RESULT_COLUMNS), s)
     return joined.withColumn("estado", result_status())
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labflow.functions.status import HIGH, HIGH_CONDITION, LOW, LOW_CONDITION, default_condition, result_status
-from labflow.operators.results import RESULT_COLUMNS, distinct_results
+from labflow.operators.results import RESULT_COLUMNS, distinct_results, with_status
 from labflow.operators.sequences import id_block, sequence_steps
 
 VALUE_COLUMNS = [c for c in RESULT_COLUMNS if c != "id_resultado"]
@@ -52,26 +52,38 @@ def latest_corrections(changes: DataFrame) -> DataFrame:
     )
 
 
-def current_results(results: DataFrame, changes: DataFrame, at: dt.datetime | None = None) -> DataFrame:
+def current_results(
+    results: DataFrame, changes: DataFrame, at: dt.datetime | None = None, status: bool = False
+) -> DataFrame:
     """The stored results with each known result's latest correction applied.
 
     One row per distinct stored result, with ``ultimo_seq`` the seq applied,
-    or null when the result has no correction (received by ``at``).
+    or null when the result has no correction (received by ``at``). With
+    ``status`` there is also ``estado``, told before the results are shuffled:
+    a report that needs no values beside it then shuffles none.
     """
-    return current_results_from_latest(results, latest_corrections(received_by(changes, at)))
+    latest = latest_corrections(received_by(changes, at))
+    if status:
+        return _with_latest(with_status(results.select(*RESULT_COLUMNS)), with_status(latest), [*VALUE_COLUMNS, "estado"])
+    return current_results_from_latest(results, latest)
 
 
 def current_results_from_latest(results: DataFrame, latest: DataFrame) -> DataFrame:
     """The stored results with the given latest correction per result applied."""
-    stored = distinct_results(results.select(*RESULT_COLUMNS))
+    return _with_latest(results.select(*RESULT_COLUMNS), latest, VALUE_COLUMNS)
+
+
+def _with_latest(results: DataFrame, latest: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct results whose ``columns`` come from their row in ``latest``, if they have one."""
+    stored = distinct_results(results)
     latest = latest.select(
-        "id_resultado", *[F.col(c).alias(f"_n_{c}") for c in VALUE_COLUMNS], "ultimo_seq"
+        "id_resultado", *[F.col(c).alias(f"_n_{c}") for c in columns], "ultimo_seq"
     )
     joined = stored.join(latest, "id_resultado", "left")
     corrected = F.col("ultimo_seq").isNotNull()
     return joined.select(
         "id_resultado",
-        *[F.when(corrected, F.col(f"_n_{c}")).otherwise(F.col(c)).alias(c) for c in VALUE_COLUMNS],
+        *[F.when(corrected, F.col(f"_n_{c}")).otherwise(F.col(c)).alias(c) for c in columns],
         "ultimo_seq",
     )
 

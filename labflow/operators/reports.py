@@ -69,6 +69,7 @@ def pending_recommendations(findings: DataFrame, recommendations: DataFrame) ->
 
 
 DIMENSIONS = ("anio", "sexo", "id_categoria")
+FIGURES = ("n_pacientes", "n_resultados", "n_fuera")
 
 
 def dashboard_cube(results: DataFrame, patients: DataFrame, studies: DataFrame, biomarkers: DataFrame, categories: DataFrame) -> DataFrame:
@@ -76,7 +77,8 @@ def dashboard_cube(results: DataFrame, patients: DataFrame, studies: DataFrame,
 
     Results are read once and folded to one row per patient, year and biomarker;
     all subtotals come from those. Subtotals without categories never meet the
-    category links, so a result of several categories counts once there.
+    category links, so a result of several categories counts once there. A
+    patient has one sex, so figures over all sexes are sums of those by sex.
     """
     known = biomarkers.select("id_biomarcador").distinct()
     folded = dated_results(results, studies).join(known, "id_biomarcador", "left_semi").groupBy(
@@ -84,17 +86,20 @@ def dashboard_cube(results: DataFrame, patients: DataFrame, studies: DataFrame,
     ).agg(F.count("*").alias("_n"), F.count_if(is_out_of_range()).alias("_out"))
     folded = materialize(folded.join(patients.select("id_paciente", normalize_sex("sexo").alias("sexo")), "id_paciente"))
     linked = folded.join(categories.select("id_biomarcador", "id_categoria").distinct(), "id_biomarcador", "left")
+    kinds = {"anio": "int", "sexo": "string", "id_categoria": "long"}
+    by_sex = {}
+    for others in ((), ("anio",), ("id_categoria",), ("anio", "id_categoria")):
+        rows = linked if "id_categoria" in others else folded
+        # One row per patient first: then patients are counted without keeping sets of them.
+        own = rows.groupBy("id_paciente", "sexo", *others).agg(F.sum("_n").alias("_n"), F.sum("_out").alias("_out"))
+        by_sex[others] = own.groupBy("sexo", *others).agg(F.count("*").alias("n_pacientes"), F.sum("_n").alias("n_resultados"), F.sum("_out").alias("n_fuera"))
     parts = []
     for size in range(len(DIMENSIONS) + 1):
         for subset in combinations(DIMENSIONS, size):
-            rows = linked if "id_categoria" in subset else folded
-            # One row per patient first: then patients are counted without keeping sets of them.
-            own = rows.groupBy("id_paciente", *subset).agg(F.sum("_n").alias("_n"), F.sum("_out").alias("_out"))
-            figures = own.groupBy(*subset).agg(F.count("*").alias("n_pacientes"), F.sum("_n").alias("n_resultados"), F.sum("_out").alias("n_fuera"))
+            figures = by_sex[tuple(d for d in subset if d != "sexo")].groupBy(*subset).agg(*(F.sum(c).alias(c) for c in FIGURES))
             name = F.lit("+".join(subset) or "total").alias("desglose")
-            kinds = {"anio": "int", "sexo": "string", "id_categoria": "long"}
             dimensions = [(F.col(d) if d in subset else F.lit(None)).cast(kinds[d]).alias(d) for d in DIMENSIONS]
-            parts.append(figures.where("n_pacientes > 0").select(name, *dimensions, "n_pacientes", "n_resultados", "n_fuera"))
+            parts.append(figures.where("n_pacientes > 0").select(name, *dimensions, *FIGURES))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -8,10 +8,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from folders import sf_dir
+from labflow.functions.status import result_status
+from labflow.functions.text import normalize_sex
 from labflow.operators import graph, statistics
 from labflow.operators.analytics import study_panel
+from labflow.operators.corrections import current_results
 from labflow.operators.erasure import without_erased
 from labflow.operators.keys import assign_keys_above, running_totals
+from labflow.operators.reports import dashboard_cube
 from labflow.operators.results import conform_results, distinct_results, join_studies, without_copies
 from labflow.operators.sequences import crowded, id_block, sequence_steps
 from labflow.operators.views import linked_results
@@ -203,6 +207,42 @@ def test_panels_with_copies_repeated_biomarkers_and_missing_values(spark):
     assert study_panel(spark.createDataFrame([], schema)).isEmpty()
 
 
+def test_values_are_not_shuffled_where_only_the_status_is_needed(spark):
+    t = LabTables(spark, sf_dir("sf0.001"))
+    current = current_results(t.resultado, t.cambio_resultado, status=True).select("id_resultado", "id_estudio", "estado")
+    assert "rango_min" not in _plan(current).split("Exchange")[0]
+    plain = current_results(t.resultado, t.cambio_resultado).select("id_resultado", "id_estudio", result_status().alias("estado"))
+    assert sorted(current.collect()) == sorted(plain.collect())
+
+
+def test_dashboard_totals_with_missing_values_and_repeated_rows(spark):
+    results = [
+        (1, 1, 1, 1, 5.0), (1, 1, 1, 1, 5.0),  # A copy, too high.
+        (2, 1, 2, 1, None), (3, 2, 1, 2, 0.5),  # Two categories; none.
+        (4, 3, 3, 1, 5.0), (5, 9, 1, 1, 5.0), (6, 1, 1, 9, 5.0),  # No date, unknown patient, unknown biomarker.
+    ]
+    columns = "id_resultado long, id_paciente long, id_estudio long, id_biomarcador long, valor_resultado float, rango_min float, rango_max float"
+    cube = dashboard_cube(
+        spark.createDataFrame([(*r, 1.0, 2.0) for r in results], columns),
+        spark.createDataFrame([(1, "F"), (2, None), (3, "F")], "id_paciente long, sexo string"),
+        spark.sql("SELECT * FROM VALUES (1L, DATE'2024-01-01'), (2L, DATE'2025-01-01'), (3L, NULL) AS t(id_estudio, fecha_estudio)"),
+        spark.createDataFrame([(1,), (2,)], "id_biomarcador long"),
+        spark.createDataFrame([(1, 10), (1, 10), (1, 11)], "id_biomarcador long, id_categoria long"),
+    )
+    found = {tuple(r)[:4]: tuple(r)[4:] for r in cube.collect()}
+    female, unknown = normalized_sexes(spark, "F", None)
+    assert len(found) == cube.count() == 1 + 2 + 2 + 3 + 3 + 5 + 3 + 5
+    assert found["total", None, None, None] == (2, 3, 2)
+    assert found["anio", 2024, None, None] == (2, 2, 2)
+    assert found["sexo", None, female, None] == (1, 2, 1) and found["sexo", None, unknown, None] == (1, 1, 1)
+    assert found["id_categoria", None, None, 10] == (1, 2, 1) and found["id_categoria", None, None, None] == (1, 1, 1)
+    assert found["anio+sexo+id_categoria", 2025, female, 11] == (1, 1, 0)
+
+
+def normalized_sexes(spark, *sexes):
+    return [r[0] for r in spark.createDataFrame([(s,) for s in sexes], "sexo string").select(normalize_sex("sexo")).collect()]
+
+
 def test_outliers_are_found_without_gathering_a_biomarker(spark):
     rows = [(i, 1, 1, 1, float(i % 5), 1.0, 9.0) for i in range(50)] + [(99, 1, 1, 1, 500.0, 1.0, 9.0)]
     found = statistics.outlier_values(spark.createDataFrame(rows, RESULT_ROW))
